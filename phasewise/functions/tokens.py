@@ -22,7 +22,7 @@ def list_tokens(list_col: str, count_col: str) -> Column:
 
 def split_tokens(text: Column) -> Column:
     """Split a comma-separated field into tokens, dropping every empty token."""
-    return F.filter(F.split(text, ",", -1), lambda t: t != F.lit(""))
+    return F.array_remove(F.split(text, ",", -1), "")
 
 
 def first_token(list_col: str) -> Column:

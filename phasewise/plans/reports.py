@@ -19,38 +19,31 @@ from phasewise.functions.tokens import first_token, validate_wanted
 from phasewise.operators import filters
 from phasewise.operators.distribution import distribution
 from phasewise.plans import attribution, durations, timeline
-from phasewise.schema import INGESTED_PHASES
 from phasewise.sinks import text as sinks
-from phasewise.sources.trace_text import ingest_trace_text
+from phasewise.sources.trace_text import ingest_trace_text, read_ingested_phases
 
 
 @dataclass(frozen=True)
 class RunFolders:
-    """Where one report run writes: the parsed table, the quarantine, outputs."""
+    """Where one report run writes: the parsed line table and the outputs."""
 
     root: str
 
     @property
-    def phases(self) -> str:
-        return f"{self.root}/phases"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def lines(self) -> str:
+        return f"{self.root}/lines"
 
     def out(self, name: str) -> str:
         return f"{self.root}/{name}"
 
 
 def ingest(spark: SparkSession, lines: DataFrame, run: RunFolders) -> DataFrame:
-    """Parse ``lines`` once into ``run.phases`` (quarantine beside it) and read it back."""
-    ingest_trace_text(spark, lines, run.phases, run.quarantine)
-    return read_ingested(spark, run.phases)
+    """Parse ``lines`` once into ``run.lines`` and read back the valid phases.
 
-
-def read_ingested(spark: SparkSession, path: str) -> DataFrame:
-    cols = [f.name for f in INGESTED_PHASES.fields]
-    return spark.read.schema(INGESTED_PHASES).parquet(path).select(*cols)
+    Invalid lines stay in the same table's quarantine partition.
+    """
+    ingest_trace_text(lines, run.lines)
+    return read_ingested_phases(spark, run.lines)
 
 
 def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

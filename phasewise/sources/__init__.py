@@ -9,10 +9,12 @@ from phasewise.sources.trace_text import (
     invalid_lines,
     strict_phases,
     ingest_trace_text,
+    read_ingested_phases,
+    read_quarantine,
 )
 
 __all__ = [
     "read_table", "read_phases", "read_trace_lines", "read_job_records", "read_access_patterns",
     "drop_header_lines", "latest_deliveries", "parse_trace_lines", "valid_phases",
-    "invalid_lines", "strict_phases", "ingest_trace_text",
+    "invalid_lines", "strict_phases", "ingest_trace_text", "read_ingested_phases", "read_quarantine",
 ]
