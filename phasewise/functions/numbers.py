@@ -27,24 +27,22 @@ def _shortest_scientific(v: Column) -> Column:
     return F.get(F.filter(candidates, lambda s: s.cast("double") == v), 0)
 
 
-def java_double_string(col: Column | str) -> Column:
-    """Render a double column as Java's shortest ``Double.toString`` text."""
-    v = F.col(col) if isinstance(col, str) else col
-    sci = _shortest_scientific(v)
-    mant = F.regexp_extract(sci, r"^-?([0-9.]+)e", 1)
-    exp = F.regexp_extract(sci, r"e([+-][0-9]+)$", 1).cast("int")
-    digits = F.regexp_replace(F.regexp_replace(mant, r"\.", ""), r"0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a bound variable."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _layout(v: Column, digits: Column, exp: Column) -> Column:
+    """Java layout of a non-zero finite double from its significant digits and
+    decimal exponent (value = d.ddd x 10^exp)."""
     ndig = F.length(digits)
     sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
-
     # Plain layout, used for 1e-3 <= |v| < 1e7.
     int_part = F.when(ndig > exp + 1, F.substr(digits, F.lit(1), exp + 1)) \
         .otherwise(F.concat(digits, F.repeat(F.lit("0"), exp + 1 - ndig)))
     frac_part = F.when(ndig > exp + 1, F.substr(digits, exp + 2)).otherwise(F.lit("0"))
     plain = F.when(exp >= 0, F.concat(int_part, F.lit("."), frac_part)) \
         .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits))
-
     # Mantissa and exponent layout for everything else.
     rest = F.substr(digits, F.lit(2))
     scientific = F.concat(
@@ -52,7 +50,22 @@ def java_double_string(col: Column | str) -> Column:
         F.when(rest == "", F.lit("0")).otherwise(rest), F.lit("E"), exp.cast("string"),
     )
     body = F.when((F.abs(v) >= F.lit(1e-3)) & (F.abs(v) < F.lit(1e7)), plain).otherwise(scientific)
+    return F.concat(sign, body)
+
+
+def java_double_string(col: Column | str) -> Column:
+    """Render a double column as Java's shortest ``Double.toString`` text."""
+    v = F.col(col) if isinstance(col, str) else col
+
+    def from_scientific(sci: Column) -> Column:
+        # sci is like '-1.2345e+07': significant digits without trailing zeros, and the exponent.
+        mant = F.regexp_extract(sci, r"^-?([0-9.]+)e", 1)
+        digits = F.regexp_replace(F.regexp_replace(mant, r"\.", ""), r"0+$", "")
+        parts = F.struct(F.when(digits == "", F.lit("0")).otherwise(digits).alias("d"),
+                         F.regexp_extract(sci, r"e([+-][0-9]+)$", 1).cast("int").alias("e"))
+        return _let(parts, lambda p: _layout(v, p["d"], p["e"]))
+
     special = F.isnan(v) | (F.abs(v) == F.lit(float("inf"))) | (v == F.lit(0.0))
     return F.when(v.isNull(), F.lit(None).cast("string")) \
         .when(special, v.cast("string")) \
-        .otherwise(F.concat(sign, body))
+        .otherwise(_let(_shortest_scientific(v), from_scientific))

@@ -44,7 +44,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Raises when it is unset: a job must not fall back to local disk.
     """
-    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
