@@ -70,7 +70,8 @@ def histogram(df: DataFrame, col: str, bins: int = 5, by: Sequence[str] | str =
     _check_bins(bins)
     by = _keys(by)
     vc = value_counts(clean_values(df, col, by), by)
-    bounds = vc.groupBy(*by).agg(F.min("v").alias("min"), F.max("v").alias("max"))
+    # A global aggregate over no values yields one null row: keep groups with values only.
+    bounds = vc.groupBy(*by).agg(F.min("v").alias("min"), F.max("v").alias("max")).where(F.col("min").isNotNull())
     counts = _join_per_group(vc, bounds, by) \
         .withColumn("bucket", bucket_index(F.col("v"), F.col("min"), F.col("max"), bins)) \
         .groupBy(*by, "bucket").agg(F.sum("c").alias("n"))
@@ -88,7 +89,7 @@ def distribution(df: DataFrame, col: str, bins: int = 5, by: Sequence[str] | str
     stats = vc.groupBy(*by).agg(
         F.sum("c").alias("n"), F.min("v").alias("min"), F.max("v").alias("max"),
         (F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("mean"),
-    )
+    ).where(F.col("n") > 0)
     targets = rank_targets(stats.select(*by, "n"), [p for p, _ in QUARTILES], by)
     picked = values_at_ranks(vc, targets, by)
     quartiles = picked.groupBy(*by).agg(
