@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phasewise.operators.ranking import clean_values, rank_targets, value_counts, values_at_ranks
+from phasewise.operators.ranking import clean_values, value_counts, values_at_probs
 
 QUARTILES = ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))
 
@@ -90,8 +90,7 @@ def distribution(df: DataFrame, col: str, bins: int = 5, by: Sequence[str] | str
         F.sum("c").alias("n"), F.min("v").alias("min"), F.max("v").alias("max"),
         (F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("mean"),
     ).where(F.col("n") > 0)
-    targets = rank_targets(stats.select(*by, "n"), [p for p, _ in QUARTILES], by)
-    picked = values_at_ranks(vc, targets, by)
+    picked = values_at_probs(vc, [p for p, _ in QUARTILES], by)
     quartiles = picked.groupBy(*by).agg(
         *[F.max(F.when(F.col("p") == F.lit(p), F.col("value"))).alias(name) for p, name in QUARTILES]
     )

@@ -58,6 +58,31 @@ def _with_group(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn(_ALL, F.lit(0)), [_ALL]
 
 
+def _range_table(vc: DataFrame, g: list[str]) -> DataFrame:
+    """Per ``(group, range)``: first and past-the-end ranks, and the group size."""
+    per_range = vc.groupBy(*g, "__rid").agg(F.sum("c").alias("__rc"))
+    upto = Window.partitionBy(*g).orderBy("__rid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*g)
+    return per_range.withColumn("__end", F.sum("__rc").over(upto)) \
+        .withColumn("__n", F.sum("__rc").over(whole)) \
+        .withColumn("__start", F.col("__end") - F.col("__rc")).drop("__rc")
+
+
+def _pick(vc: DataFrame, hits: DataFrame, g: list[str]) -> DataFrame:
+    """Values at the ranks of ``hits`` (``g, __rid, __start, rank, ...``): a
+    cumulative count over the distinct values of the hit ranges only."""
+    wanted = hits.select(*g, "__rid", "__start").distinct()
+    in_range = vc.join(wanted, on=[*g, "__rid"])
+    by_value = Window.partitionBy(*g, "__rid").orderBy("v") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_range = in_range.withColumn("__cum", F.col("__start") + F.sum("c").over(by_value)) \
+        .select(*g, "__rid", "v", "c", "__cum")
+    return hits.join(in_range, on=[*g, "__rid"]) \
+        .where((F.col("rank") >= F.col("__cum") - F.col("c")) & (F.col("rank") < F.col("__cum"))) \
+        .withColumnRenamed("v", "value") \
+        .drop("__rid", "__start", "__cum", "c")
+
+
 def values_at_ranks(vc: DataFrame, targets: DataFrame, by: Sequence[str] | str = ()) -> DataFrame:
     """Value at each wanted 0-based ``rank`` of its group.
 
@@ -69,33 +94,33 @@ def values_at_ranks(vc: DataFrame, targets: DataFrame, by: Sequence[str] | str =
     vc, g = _with_group(vc, by)
     targets, _ = _with_group(targets, by)
     vc = vc.withColumn("__rid", range_id(F.col("v")))
-
-    per_range = vc.groupBy(*g, "__rid").agg(F.sum("c").alias("__rc"))
-    upto = Window.partitionBy(*g).orderBy("__rid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_range = per_range.withColumn("__end", F.sum("__rc").over(upto)) \
-        .withColumn("__start", F.col("__end") - F.col("__rc"))
-
-    hits = targets.join(per_range, on=g) \
+    ranges = _range_table(vc, g)
+    hits = targets.join(ranges, on=g) \
         .where((F.col("rank") >= F.col("__start")) & (F.col("rank") < F.col("__end"))) \
-        .drop("__rc", "__end")
-    wanted = hits.select(*g, "__rid", "__start").distinct()
+        .drop("__end", "__n")
+    picked = _pick(vc, hits, g)
+    return picked.drop(_ALL) if not by else picked
 
-    in_range = vc.join(wanted, on=[*g, "__rid"])
-    by_value = Window.partitionBy(*g, "__rid").orderBy("v") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_range = in_range.withColumn("__cum", F.col("__start") + F.sum("c").over(by_value)) \
-        .select(*g, "__rid", "v", "c", "__cum")
 
-    picked = hits.join(in_range, on=[*g, "__rid"]) \
-        .where((F.col("rank") >= F.col("__cum") - F.col("c")) & (F.col("rank") < F.col("__cum"))) \
-        .withColumnRenamed("v", "value") \
-        .drop("__rid", "__start", "__cum", "c")
+def values_at_probs(vc: DataFrame, probs: Sequence[float], by: Sequence[str] | str = ()) -> DataFrame:
+    """``(by, p, rank, value)``: the value at 0-based rank ``floor(n*p)`` of each
+    group (``n-1`` for ``p = 1``).  The wanted ranks are found directly in the
+    per-range table, which already knows each group's size."""
+    probs = _check_probs(probs)
+    by = _keys(by)
+    vc, g = _with_group(vc, by)
+    vc = vc.withColumn("__rid", range_id(F.col("v")))
+    ranges = _range_table(vc, g)
+    hits = ranges.select(*g, "__rid", "__start", "__end", "__n",
+                         F.explode(F.array(*[F.lit(p) for p in probs])).alias("p")) \
+        .withColumn("rank", F.least(F.floor(F.col("__n") * F.col("p")).cast("long"), F.col("__n") - 1)) \
+        .where((F.col("rank") >= F.col("__start")) & (F.col("rank") < F.col("__end"))) \
+        .drop("__end", "__n")
+    picked = _pick(vc, hits, g)
     return picked.drop(_ALL) if not by else picked
 
 
-def rank_targets(counts: DataFrame, probs: Sequence[float], by: Sequence[str] | str = ()) -> DataFrame:
-    """For groups with ``n`` values, the 0-based rank ``floor(n*p)`` of each
-    probability (``n-1`` for ``p = 1``) as ``(by, p, rank)``."""
+def _check_probs(probs: Sequence[float]) -> list[float]:
     probs = [float(p) for p in probs]
     if not probs:
         raise ValueError("probs must hold at least one probability")
@@ -103,10 +128,7 @@ def rank_targets(counts: DataFrame, probs: Sequence[float], by: Sequence[str] |
         raise ValueError(f"probabilities must lie in [0, 1]: {probs}")
     if len(set(probs)) != len(probs):
         raise ValueError(f"probabilities repeat: {probs}")
-    p_table = F.explode(F.array(*[F.lit(p) for p in probs])).alias("p")
-    return counts.where(F.col("n") > 0).select(*_keys(by), "n", p_table) \
-        .withColumn("rank", F.least(F.floor(F.col("n") * F.col("p")).cast("long"), F.col("n") - 1)) \
-        .drop("n")
+    return probs
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
@@ -115,9 +137,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
     largest value for ``p = 1``.  No interpolation: every value occurs in the data."""
     by = _keys(by)
     vc = value_counts(clean_values(df, col, by), by)
-    counts = vc.groupBy(*by).agg(F.sum("c").alias("n"))
-    targets = rank_targets(counts, probs, by)
-    return values_at_ranks(vc, targets, by).select(*by, "p", "value")
+    return values_at_probs(vc, probs, by).select(*by, "p", "value")
 
 
 def value_at_rank(df: DataFrame, col: str, ranks: Sequence[int]) -> DataFrame:

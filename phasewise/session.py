@@ -2,8 +2,9 @@
 
 Jobs never invent machine-local scratch space: lineage cuts go to the
 checkpoint folder the cluster names in ``spark.checkpoint.dir``, and written
-outputs go under ``spark.phasewise.outputDir`` (or, when that is unset, a
-``phasewise-output`` folder beside the checkpoint folder).
+outputs go under ``spark.phasewise.outputDir``; when that is unset, under a
+``phasewise-output`` folder beside the checkpoint folder, or else inside the
+session's table warehouse (``spark.sql.warehouse.dir``).
 """
 
 from __future__ import annotations
@@ -59,8 +60,11 @@ def output_dir(spark: SparkSession) -> str:
     path = spark.conf.get(OUTPUT_DIR_KEY, None)
     if path:
         return path.rstrip("/")
-    base = checkpoint_dir(spark)
-    return base.rsplit("/", 1)[0] + "/phasewise-output" if "/" in base else base + "-output"
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if base:
+        base = base.rstrip("/")
+        return base.rsplit("/", 1)[0] + "/phasewise-output" if "/" in base else base + "-output"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/phasewise-output"
 
 
 def fresh_path(root: str, name: str) -> str:

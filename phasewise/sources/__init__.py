@@ -1,6 +1,7 @@
 """Readers: typed Parquet tables and delivered trace text."""
 
 from phasewise.sources.tables import read_table, read_phases, read_trace_lines, read_job_records, read_access_patterns
+from phasewise.sources.text_files import read_phase_text, read_text_lines
 from phasewise.sources.trace_text import (
     drop_header_lines,
     latest_deliveries,
@@ -14,6 +15,7 @@ from phasewise.sources.trace_text import (
 )
 
 __all__ = [
+    "read_phase_text", "read_text_lines",
     "read_table", "read_phases", "read_trace_lines", "read_job_records", "read_access_patterns",
     "drop_header_lines", "latest_deliveries", "parse_trace_lines", "valid_phases",
     "invalid_lines", "strict_phases", "ingest_trace_text", "read_ingested_phases", "read_quarantine",
