@@ -34,10 +34,13 @@ def merged_time_ranges_with_patterns(phases: DataFrame, wanted: Sequence[str] =
 
 
 def trace_gaps(phases: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
-    """Stretches inside each trace's span that no phase covers."""
+    """Stretches inside each trace's span that no phase covers.
+
+    Repeated rows cover the same time, so they need no removal first.
+    """
     spans = phases.select("trace_id",
                           F.least("start_time", "end_time").alias("s"),
-                          F.greatest("start_time", "end_time").alias("e")).distinct()
+                          F.greatest("start_time", "end_time").alias("e"))
     merged = merge_ranges(spans, "trace_id", "s", "e", chunk_ms=chunk_ms)
     return gaps_between(merged, "trace_id", chunk_ms=chunk_ms)
 
