@@ -361,3 +361,7 @@ def write_time_ranges(spark, tables_dir):
     found = timeline.time_ranges_with_patterns(_phases(spark, tables_dir))
     sinks.write_time_ranges(found, f"{root}/text")
     return spark.read.text(f"{root}/text").select(F.col("value").alias("text"))
+
+
+def trace_busy_time_by_hour(spark, tables_dir):
+    return timeline.trace_busy_time_by_hour(_phases(spark, tables_dir))

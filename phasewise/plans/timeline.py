@@ -112,3 +112,17 @@ def phase_consistency_audit(phases: DataFrame) -> DataFrame:
 def dedupe_phases(phases: DataFrame) -> DataFrame:
     """One row per distinct phase row; rows differing in any column are kept."""
     return filters.exact_repeats_removed(phases)
+
+
+def trace_busy_time_by_hour(phases: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """Per trace and UTC hour: milliseconds covered by at least one phase
+    (overlapping and repeated phases count once) and that time's fraction of
+    the hour.  The complement of :func:`trace_gaps`, cut at hour boundaries."""
+    spans = phases.select("trace_id",
+                          F.least("start_time", "end_time").alias("s"),
+                          F.greatest("start_time", "end_time").alias("e"))
+    merged = merge_ranges(spans, "trace_id", "s", "e", chunk_ms=chunk_ms)
+    pieces = cut_by_hour(merged, "range_start", "range_end", keep=("trace_id",))
+    return pieces.groupBy("trace_id", "period").agg(F.sum("overlap").alias("busy_ms")) \
+        .select("trace_id", F.timestamp_millis(F.col("period") * F.lit(3_600_000)).alias("hour"), "busy_ms",
+                (F.col("busy_ms") / F.lit(3_600_000.0)).alias("busy_ratio"))
