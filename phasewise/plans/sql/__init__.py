@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def result_statements() -> dict[str, str]:
     """Map of analysis name to its SQL text."""
     folder = resources.files(__name__)
     return {

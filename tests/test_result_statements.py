@@ -10,11 +10,11 @@ import duckdb
 import pytest
 
 from phasewise import catalog
-from phasewise.plans.sql import reference_sql
+from phasewise.plans.sql import result_statements
 from tests.conftest import assert_same_rows, data_dir
 
 TABLES = ("phases", "trace_lines", "job_records", "access_patterns")
-STATEMENTS = reference_sql()
+STATEMENTS = result_statements()
 
 
 def _duckdb_rows(folder: str, sql: str):
@@ -29,7 +29,7 @@ def _duckdb_rows(folder: str, sql: str):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_result_statements(spark, name, folder):
     path = data_dir(folder)
     df = getattr(catalog, name)(spark, path)
     cols, expected = _duckdb_rows(path, STATEMENTS[name])
