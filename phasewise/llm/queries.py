@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phasewise.llm import embeddings, mixing, packing, quality, sharding, token_files, warc
+from phasewise.llm import embeddings, jaccard, mixing, packing, quality, sharding, token_files, warc
 from phasewise.llm.shared import Scratch
 
 
@@ -49,3 +49,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each of ``documents`` the weighted mix takes."""
     return mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of ``documents`` by five-word shingles."""
+    return jaccard.join_similar(_table(spark, folder, "documents"))
