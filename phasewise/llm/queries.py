@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phasewise.llm import embeddings, jaccard, mixing, packing, quality, sharding, token_files, warc
+from phasewise.llm import embeddings, jaccard, mixing, packing, quality, sharding, templates, token_files, warc
 from phasewise.llm.shared import Scratch
 
 
@@ -54,3 +54,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of ``documents`` by five-word shingles."""
     return jaccard.join_similar(_table(spark, folder, "documents"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every row of ``pages``."""
+    return templates.extract_articles(_table(spark, folder, "pages"))
