@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phasewise.llm import embeddings, jaccard, mixing, packing, quality, sharding, templates, token_files, warc
+from phasewise.llm import embeddings, jaccard, mixing, packing, quality, repeats, sharding, templates, token_files, warc
 from phasewise.llm.shared import Scratch
 
 
@@ -59,3 +59,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every row of ``pages``."""
     return templates.extract_articles(_table(spark, folder, "pages"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``documents`` keep once passages of earlier ones are removed."""
+    return repeats.remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
