@@ -9,6 +9,8 @@ session's table warehouse (``spark.sql.warehouse.dir``).
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,12 +42,20 @@ def build_session(app_name: str = "phasewise", master: str | None = None,
     return builder.getOrCreate()
 
 
+def in_one_process(spark: SparkSession) -> bool:
+    """Whether driver and executors are one process and share its disk."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    Raises when it is unset: a job must not fall back to local disk.
+    A session in one process may leave it unset and gets a temporary folder.
+    On a cluster that raises: a job must not fall back to local disk.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if not path and in_one_process(spark):
+        path = tempfile.mkdtemp(prefix="phasewise-checkpoints-")
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
