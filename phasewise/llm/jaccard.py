@@ -22,6 +22,9 @@ SAMPLED = 0.3
 #: Sets below this size are looked at in full from the start.
 SMALL_SET = 64
 
+#: Sets without a group of their own that are compared at once with the others.
+TILE = 256
+
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Text index and hash of every distinct shingle of ``size`` words, A-Z in
@@ -58,6 +61,69 @@ def _needed(n: Column | str, percent: int) -> Column:
     return n - F.ceil(n * percent / 100) + 1
 
 
+def _shared(x: pa.ListArray, y: pa.ListArray) -> np.ndarray:
+    """How many values each list of ``y`` has in common with each of ``x``."""
+    values, lengths = x.flatten().to_numpy(), np.diff(x.offsets.to_numpy())
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], np.repeat(np.arange(len(x)), lengths)[order]
+    wanted, row = y.flatten().to_numpy(), np.repeat(np.arange(len(y)), np.diff(y.offsets.to_numpy()))
+    low = np.searchsorted(values, wanted)
+    found = np.searchsorted(values, wanted, side="right") - low
+    low, row, found = low[found > 0], row[found > 0], found[found > 0]
+    counts = np.zeros(len(x) * len(y), np.int32)
+    steps = np.cumsum(found) // 4_000_000
+    for step in np.unique(steps):
+        own = steps == step
+        n = found[own]
+        at = np.repeat(low[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        np.add.at(counts, np.repeat(row[own], n) * len(x) + owner[at], 1)
+    return counts.reshape(len(y), len(x))
+
+
+def _remaining_links(grouped: DataFrame, sets: DataFrame, scratch: Scratch, percent: int, orders: int) -> DataFrame:
+    """Links between sets of different groups that share a block.
+
+    Only sets outside a block's largest group look for partners, among all sets
+    that meet this group somewhere. Both are dealt into tiles of limited size;
+    a task compares two tiles, order by order and then in full, and only links
+    leave it.
+    """
+    members = grouped.groupBy("token", "group").agg(F.count("*").alias("members"))
+    main = (members.groupBy("token").agg(F.max_by("group", F.struct("members", "group")).alias("main"), F.count("*").alias("groups"))
+            .filter("groups > 1").drop("groups"))
+    meet = scratch.save(grouped.join(main, "token").select("main", "set", "group", (F.col("group") != F.col("main")).alias("outside"))
+                        .distinct(), "meet")
+    tiles = meet.groupBy("main").agg(F.ceil(F.sum(F.col("outside").cast("int")) / TILE).alias("packs"),
+                                     F.ceil(F.count("*") / (8 * TILE)).alias("tiles"))
+    batches = 1 + meet.count() // (8 * TILE)
+    dealt = meet.join(tiles, "main")
+    mine = lambda n: F.pmod(F.xxhash64("set"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    place = F.pmod(F.xxhash64("main", "pack", "tile"), F.lit(batches)).alias("batch")
+    columns = ["tokens", *[f"prefix{k}" for k in range(orders)]]
+    side = lambda rows: rows.select(place, "set", "group").distinct().join(sets.select("set", "n", *columns), "set")
+    seekers = side(dealt.filter("outside").withColumn("pack", mine("packs")).withColumn("tile", every("tiles")))
+    others = side(dealt.withColumn("tile", mine("tiles")).withColumn("pack", every("packs")))
+
+    def compare(x: pa.Table, y: pa.Table) -> pa.Table:
+        get = lambda table, c: table[c].combine_chunks()
+        passed = np.not_equal.outer(y["group"].to_numpy(), x["group"].to_numpy()) if len(x) and len(y) else np.zeros((len(y), len(x)), bool)
+        for k in range(orders):
+            if passed.any():
+                passed &= _shared(get(x, f"prefix{k}"), get(y, f"prefix{k}")) > 0
+        rows, columns = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
+        if not len(rows):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        x, y = x.take(columns), y.take(rows)
+        common = _shared(get(x, "tokens"), get(y, "tokens"))
+        union = np.add.outer(y["n"].to_numpy(), x["n"].to_numpy()) - common
+        i, j = np.nonzero(passed[np.ix_(rows, columns)] & (100 * common >= percent * union))
+        return pa.table({"a": x["set"].to_numpy()[j], "b": y["set"].to_numpy()[i]})
+
+    others = others.select(*[F.col(c).alias(c) for c in others.columns])  # columns apart from those of seekers
+    return seekers.groupBy("batch").cogroup(others.groupBy("batch")).applyInArrow(compare, "a long, b long")
+
+
 def join_similar(docs: DataFrame, percent: int = 80, size: int = 5, orders: int = 3,
                  key: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents whose shingle sets have a Jaccard similarity of at least
@@ -72,8 +138,8 @@ def join_similar(docs: DataFrame, percent: int = 80, size: int = 5, orders: int
 
     Most sets hold so many tokens found nowhere else that nothing can be
     similar to them; those leave after one count of tokens. Large groups first
-    merge through one link from each member to a common set, so that later
-    rounds only compare sets of different groups, not all pairs of one.
+    merge through one link from each member to a common set, so that only sets
+    of different groups are left to compare, not all pairs of one.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "jaccard")
@@ -127,7 +193,7 @@ def join_similar(docs: DataFrame, percent: int = 80, size: int = 5, orders: int
 
     def prefix(order: int) -> Column:
         ranked = F.transform("t", lambda t: F.struct(t["found"], F.xxhash64(F.lit(order), t["token"]), t["token"].alias("token")))
-        return F.transform(F.slice(F.array_sort(ranked), 1, places), lambda t: t["token"]).alias(f"prefix{order}")
+        return F.transform(F.slice(F.sort_array(ranked), 1, places), lambda t: t["token"]).alias(f"prefix{order}")
 
     prefixes = scratch.save(ranks.filter(places > 0).select(
         "set", "n", (F.col("n") - F.size("t")).alias("own"), *[prefix(k) for k in range(orders)]), "prefixes")
@@ -144,35 +210,19 @@ def join_similar(docs: DataFrame, percent: int = 80, size: int = 5, orders: int
         return both.filter(100 * common >= percent * (F.col("a_n") + F.col("b_n") - common)).select("a", "b")
 
     fits = lambda n, m: (100 * F.least(n, m) >= percent * F.greatest(n, m))
-    links, group = None, F.col("set")
-    for step in range(3):
-        if links is None:
-            grouped = blocks.withColumn("group", group)
-        else:
-            groups = connected_components(links, scratch, f"groups{step}")
-            grouped = (blocks.join(groups, F.col("set") == F.col("node"), "left")
-                       .select(*blocks.columns, F.coalesce("component", "set").alias("group")))
-        grouped = scratch.save(grouped, f"grouped{step}")
-        if step < 2:
-            # One partner for each set: of its blocks' centres, the one it meets most. The
-            # first centres have the fewest tokens of their own, the second are drawn by hash.
-            by = F.struct("own", "set") if step == 0 else F.struct(F.xxhash64("set", "token"), "set")
-            centre = grouped.groupBy("token").agg(F.min(F.struct(by.alias("by"), "set", "n", "group")).alias("c"))
-            pairs = (grouped.join(centre, "token").filter(F.col("group") != F.col("c.group"))
-                     .filter(fits(F.col("n"), F.col("c.n"))).groupBy("set", F.col("c.set").alias("b")).agg(F.count("*").alias("times")))
-            pairs = pairs.groupBy(F.col("set").alias("a")).agg(F.max_by("b", F.struct("times", "b")).alias("b"))
-        else:
-            # All that is left: sets outside a block's main group against every set of another group.
-            members = grouped.groupBy("token", "group").agg(F.count("*").alias("members"))
-            main = members.groupBy("token").agg(F.max_by("group", F.struct("members", "group")).alias("main"),
-                                                F.count("*").alias("groups")).filter("groups > 1").drop("groups")
-            open_blocks = scratch.save(grouped.join(main, "token"), "open")
-            outside = open_blocks.filter("group <> main").select("token", F.col("set").alias("a"), F.col("n").alias("m"), F.col("group").alias("g"))
-            pairs = (outside.join(open_blocks, "token").filter((F.col("g") != F.col("group")) & fits(F.col("n"), F.col("m")))
-                     .filter((F.col("group") == F.col("main")) | (F.col("a") < F.col("set")))
-                     .select(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b")).distinct())
-        found = scratch.save(verified(pairs), f"links{step}")
-        links = found if links is None else links.unionByName(found)
+
+    # Merge what is similar to the centre of a block: the set with the fewest tokens of its
+    # own. Of these centres, each set is compared with the one that it meets most.
+    centre = blocks.groupBy("token").agg(F.min(F.struct("own", "set", "n")).alias("c"))
+    pairs = (blocks.join(centre, "token").filter((F.col("set") != F.col("c.set")) & fits(F.col("n"), F.col("c.n")))
+             .groupBy("set", F.col("c.set").alias("b")).agg(F.count("*").alias("times"))
+             .groupBy(F.col("set").alias("a")).agg(F.max_by("b", F.struct("times", "b")).alias("b")))
+    links = scratch.save(verified(pairs), "centred")
+    groups = connected_components(links, scratch, "groups0")
+    grouped = scratch.save(blocks.join(groups, F.col("set") == F.col("node"), "left")
+                           .select("token", "set", F.coalesce("component", "set").alias("group")), "grouped")
+    full = sets.select("set", "tokens").join(prefixes.drop("own"), "set")
+    links = links.unionByName(scratch.save(_remaining_links(grouped, full, scratch, percent, orders), "remaining"))
     groups = connected_components(links, scratch, "groups")
     named = (classes.select("set", "key").join(groups, F.col("set") == F.col("node"), "left")
              .select("set", "key", F.coalesce("component", "set").alias("group")))
