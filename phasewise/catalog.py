@@ -3,8 +3,9 @@
 Every function takes a session and the folder holding the tables
 (``phases``, ``trace_lines``, ``job_records``, ``access_patterns``) and
 returns a lazy DataFrame with the job's result.  Jobs whose result includes
-written output (reports, tables) write under a fresh run folder below
-:func:`phasewise.session.output_dir` and return what they wrote.
+written output (reports, tables) write to a folder of the job's name below
+:func:`phasewise.session.output_dir`, replacing the last run's, and return what
+they wrote. Time ranges go to a new folder, as they never replace anything.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def _phases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, name: str) -> reports.RunFolders:
-    return reports.RunFolders(fresh_path(output_dir(spark), name))
+    return reports.RunFolders(f"{output_dir(spark)}/{name}")
 
 
 def _saved(spark: SparkSession, df: DataFrame, path: str, sort_by=()) -> DataFrame:
@@ -217,7 +218,7 @@ def pattern_duration_rows(spark, tables_dir):
 
 def dedupe_phases(spark, tables_dir):
     """Distinct phase rows, written as a table and read back."""
-    path = fresh_path(output_dir(spark), "dedupe_phases")
+    path = f"{output_dir(spark)}/dedupe_phases"
     return _saved(spark, timeline.dedupe_phases(_phases(spark, tables_dir)), path)
 
 
@@ -255,7 +256,7 @@ def phase_consistency_audit(spark, tables_dir):
 
 def latest_job_records(spark, tables_dir):
     """Current record per job, written as a table clustered by job id and read back."""
-    path = fresh_path(output_dir(spark), "latest_job_records")
+    path = f"{output_dir(spark)}/latest_job_records"
     merged = scheduler.latest_job_records(tables.read_job_records(spark, tables_dir))
     return _saved(spark, merged, path, sort_by=("job_id",))
 
@@ -329,7 +330,7 @@ def trace_report_suite(spark, tables_dir):
 
 def format_distribution_lines(spark, tables_dir):
     """The active-duration profile as two semicolon report lines, written as one text file."""
-    root = fresh_path(output_dir(spark), "format_distribution_lines")
+    root = f"{output_dir(spark)}/format_distribution_lines"
     profile = _saved(spark, durations.active_duration_distribution(_phases(spark, tables_dir)), f"{root}/profile")
     lines = sinks.distribution_lines(profile)
     sinks.write_lines(lines, f"{root}/report")
@@ -338,7 +339,7 @@ def format_distribution_lines(spark, tables_dir):
 
 def write_solo_pattern_reports(spark, tables_dir):
     """One semicolon report per solo pattern, written in one job keyed by pattern."""
-    root = fresh_path(output_dir(spark), "write_solo_pattern_reports")
+    root = f"{output_dir(spark)}/write_solo_pattern_reports"
     profile = _saved(spark, durations.solo_pattern_duration_distribution(_phases(spark, tables_dir)),
                      f"{root}/profile")
     lines = sinks.distribution_lines_by_key(profile, "pattern")
@@ -348,7 +349,7 @@ def write_solo_pattern_reports(spark, tables_dir):
 
 def write_result_pairs(spark, tables_dir):
     """The top jobs as ``job;total`` lines with a header, written as UTF-8 text."""
-    root = fresh_path(output_dir(spark), "write_result_pairs")
+    root = f"{output_dir(spark)}/write_result_pairs"
     top = _saved(spark, attribution.top_jobs(_phases(spark, tables_dir)), f"{root}/top_jobs")
     lines = sinks.result_lines(top, ["job", "total"], ["rank"])
     sinks.write_lines(lines, f"{root}/text")

@@ -23,9 +23,12 @@ def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float],
     probs = [float(p) for p in probs]
     if not probs or any(p < 0 or p > 1 for p in probs):
         raise ValueError(f"probabilities must be given and lie in [0, 1]: {probs}")
+    # The sketch answers with rank ceil(n * p), counted from 1. Counted from the
+    # other end, that is the wanted floor(n * p), counted from 0.
     v = F.col(col).cast("double")
     clean = df.select(v.alias("v")).where(v.isNotNull() & ~F.isnan(v))
-    agg = clean.agg(F.percentile_approx("v", F.array(*[F.lit(p) for p in probs]), accuracy).alias("qs"))
+    agg = clean.agg(F.transform(
+        F.percentile_approx(-F.col("v"), F.array(*[F.lit(1 - p) for p in probs]), accuracy), lambda q: -q).alias("qs"))
     pairs = agg.where(F.col("qs").isNotNull()).select(
         F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("qs").alias("value")))
         .alias("z"))

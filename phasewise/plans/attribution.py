@@ -93,7 +93,7 @@ def approx_job_time_quantiles(phases: DataFrame, probs: Sequence[float] = DEFAUL
 def approx_distinct_jobs_by_day(phases: DataFrame) -> DataFrame:
     """Per UTC day of the phase start, an estimate of the distinct job tokens seen."""
     rows = filters.phases_with_jobs(phases).select(
-        F.to_date(F.timestamp_millis("start_time")).alias("day"), F.explode("jobs").alias("job"))
+        F.date_from_unix_date(F.floor(F.col("start_time") / 86_400_000).cast("int")).alias("day"), F.explode("jobs").alias("job"))
     return approx_distinct_by(rows, "day", "job", "distinct_jobs")
 
 
@@ -169,34 +169,18 @@ def operation_time_share(phases: DataFrame, access_patterns: DataFrame) -> DataF
 
 def job_pattern_time(phases: DataFrame) -> DataFrame:
     """Time each job spends under each pattern: every (job token, pattern token)
-    pair of a phase gets its full duration.
-
-    Rows are first reduced to one row per job and pattern list, so the pairs
-    are generated once per distinct list rather than once per phase.
-    """
+    pair of a phase gets its full duration. Pairs are summed before the shuffle."""
     rows = _timed(phases.where((F.col("npatterns") != 0) & (F.col("njobs") != 0)))
-    by_list = rows.select(F.explode("jobs").alias("job"), F.array_sort("patterns").alias("plist"), "duration") \
-        .groupBy("job", "plist").agg(F.sum("duration").alias("t"), F.count(F.lit(1)).alias("m"))
-    return by_list.select("job", F.explode("plist").alias("pattern"), "t", "m") \
-        .groupBy("job", "pattern").agg(F.sum("t").alias("total"), F.sum("m").alias("phases"))
+    return rows.select(F.explode("jobs").alias("job"), "patterns", "duration") \
+        .select("job", F.explode("patterns").alias("pattern"), "duration") \
+        .groupBy("job", "pattern").agg(F.sum("duration").alias("total"), F.count(F.lit(1)).alias("phases"))
 
 
 def pattern_pair_time(phases: DataFrame) -> DataFrame:
     """For each unordered pair of distinct patterns seen together in an active
-    phase: phases and total duration, with ``pattern_a < pattern_b``.
-
-    Phases are reduced to one row per distinct sorted pattern set first; pairs
-    are then generated per set, bounded by the size of the pattern alphabet.
-    """
-    sets = _timed(filters.active_phases(phases)).select(
-        F.array_sort(F.array_distinct(F.filter("patterns", lambda t: t.isNotNull()))).alias("pset"),
-        "duration",
-    ).groupBy("pset").agg(F.count(F.lit(1)).alias("m"), F.sum("duration").alias("t"))
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("pset"), F.lit(1))),
-        lambda i: F.transform(F.slice("pset", i + 1, F.size("pset")),
-                              lambda b: F.struct(F.element_at("pset", i).alias("a"), b.alias("b"))),
-    ))
-    exploded = sets.where(F.size("pset") >= 2).select(F.explode(pairs).alias("pair"), "m", "t")
-    return exploded.groupBy(F.col("pair.a").alias("pattern_a"), F.col("pair.b").alias("pattern_b")) \
-        .agg(F.sum("m").alias("phases"), F.sum("t").alias("total"))
+    phase: phases and total duration, with ``pattern_a < pattern_b``. A phase
+    lists at most the few known patterns, so it makes few pairs."""
+    rows = _timed(filters.active_phases(phases)).select(F.array_distinct("patterns").alias("p"), "duration")
+    return rows.select(F.explode("p").alias("pattern_a"), "p", "duration") \
+        .select("pattern_a", F.explode("p").alias("pattern_b"), "duration").where("pattern_a < pattern_b") \
+        .groupBy("pattern_a", "pattern_b").agg(F.count(F.lit(1)).alias("phases"), F.sum("duration").alias("total"))

@@ -52,13 +52,13 @@ def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def duration_profiles(phases: DataFrame, bins: int = 5) -> DataFrame:
-    """Active, idle and per-solo-pattern duration profiles, one ``report`` name each."""
-    active = durations.active_duration_distribution(phases, bins).select(F.lit("active").alias("report"), "*")
-    idle = durations.idle_duration_distribution(phases, bins).select(F.lit("idle").alias("report"), "*")
-    solo_rows = filters.solo_phases(phases).select(
-        F.concat(F.lit("solo_"), first_token("patterns")).alias("report"), "duration")
-    solo = distribution(solo_rows, "duration", bins, by="report")
-    return active.unionByName(idle).unionByName(solo)
+    """Active, idle and per-solo-pattern duration profiles, one ``report`` name
+    each. A phase counts in every report it belongs to, so one pass makes all."""
+    count = F.col("npatterns")
+    names = F.array(F.when(count != 0, "active"), F.when(count == 0, "idle"),
+                    F.when(count == 1, F.concat(F.lit("solo_"), first_token("patterns"))))
+    rows = phases.select(F.explode(F.array_compact(names)).alias("report"), "duration")
+    return distribution(rows, "duration", bins, by="report")
 
 
 def phase_duration_report(spark: SparkSession, lines: DataFrame, run: RunFolders,

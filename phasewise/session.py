@@ -2,9 +2,7 @@
 
 Jobs never invent machine-local scratch space: lineage cuts go to the
 checkpoint folder the cluster names in ``spark.checkpoint.dir``, and written
-outputs go under ``spark.phasewise.outputDir``; when that is unset, under a
-``phasewise-output`` folder beside the checkpoint folder, or else inside the
-session's table warehouse (``spark.sql.warehouse.dir``).
+outputs go under ``spark.phasewise.outputDir``; when that is unset, under ``phasewise-output`` in the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -66,15 +64,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession) -> str:
-    """Root folder for written reports and tables."""
+    """Root folder for written reports and tables: what
+    ``spark.phasewise.outputDir`` names, or a folder beside the checkpoints."""
     path = spark.conf.get(OUTPUT_DIR_KEY, None)
     if path:
         return path.rstrip("/")
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if base:
-        base = base.rstrip("/")
-        return base.rsplit("/", 1)[0] + "/phasewise-output" if "/" in base else base + "-output"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/phasewise-output"
+    base = spark.conf.get(CHECKPOINT_DIR_KEY, None) or checkpoint_dir(spark)
+    return base.rstrip("/") + "/phasewise-output"
 
 
 def fresh_path(root: str, name: str) -> str:

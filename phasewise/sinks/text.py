@@ -109,7 +109,7 @@ def write_lines_by_key(lines: DataFrame, key: str, path: str) -> None:
     """Write ``(key, line_no, text)`` as one text report per key (folder
     ``key=<value>``) in a single parallel job, overwriting earlier reports."""
     lines.repartition(key).sortWithinPartitions(key, "line_no").select(key, "text") \
-        .write.mode("overwrite").partitionBy(key).text(path)
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(key).text(path)
 
 
 def write_time_ranges(ranges: DataFrame, path: str) -> None:

@@ -8,8 +8,8 @@
   Parquet sink.
 * :func:`start_hourly_pattern_time` keeps per-(hour, pattern) time and emits an
   hour once it is closed, 24 hours after it ends in ingestion time.
-* :func:`start_trace_ingest` parses delivered text per micro-batch and upserts
-  each delivered file's rows into the line table.
+* :func:`start_trace_ingest` parses delivered text per micro-batch into the line
+  table, whose readers see each file's latest delivery.
 """
 
 from __future__ import annotations
@@ -26,10 +26,13 @@ from phasewise.functions.timecut import MS_PER_HOUR
 from phasewise.operators import filters
 from phasewise.operators.intervals import cut_by_hour
 from phasewise.plans.timeline import DEFAULT_WANTED_PATTERNS
-from phasewise.sources.trace_text import latest_deliveries, parse_trace_lines, write_classified
+from phasewise.sources.trace_text import ingest_trace_text
 
 # Hours close this long after they end, measured in ingestion time.
 HOUR_CLOSE_DELAY_MS = 24 * MS_PER_HOUR
+# Rows of one load carry one ingestion time and may come in several files. Without
+# a delay, the first file would make the others late.
+INGEST_DELAY = "10 minutes"
 
 
 def _batch_writer(out: str):
@@ -82,7 +85,7 @@ def start_time_ranges_with_patterns(phases: DataFrame, out: str, checkpoint: str
 
 
 HOURLY_STATE = "active_ms long, close_at long"
-HOURLY_OUTPUT = "hour timestamp, pattern string, active_ms long"
+HOURLY_OUTPUT = "hour_ms long, pattern string, active_ms long"
 
 
 def _hourly_state(key: tuple, pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -92,7 +95,7 @@ def _hourly_state(key: tuple, pieces: Iterator[pd.DataFrame], state: GroupState)
         active_ms, _ = state.get
         state.remove()
         if active_ms > 0:
-            yield pd.DataFrame({"hour": [pd.Timestamp(hour_ms, unit="ms")], "pattern": [pattern],
+            yield pd.DataFrame({"hour_ms": [hour_ms], "pattern": [pattern],
                                 "active_ms": [active_ms]})
         return
     active_ms = state.get[0] if state.exists else 0
@@ -112,7 +115,7 @@ def start_hourly_pattern_time(phases: DataFrame, out: str, checkpoint: str,
     (rows arrive in ingestion order), and an hour's state times out once the
     watermark passes its close time; no qualifying row can arrive after that.
     """
-    active = filters.active_phases(phases.withWatermark("ingested_at", "0 seconds"))
+    active = filters.active_phases(phases.withWatermark("ingested_at", INGEST_DELAY))
     pieces = cut_by_hour(active, "start_time", "end_time", keep=("patterns", "ingested_at"))
     pieces = pieces.select(
         (F.col("period") * F.lit(MS_PER_HOUR)).alias("hour_ms"), F.explode("patterns").alias("pattern"),
@@ -120,23 +123,20 @@ def start_hourly_pattern_time(phases: DataFrame, out: str, checkpoint: str,
     ).where(F.col("ingested_at") < F.timestamp_millis(F.col("hour_ms") + F.lit(MS_PER_HOUR + HOUR_CLOSE_DELAY_MS)))
     closed = pieces.groupBy("hour_ms", "pattern").applyInPandasWithState(
         _hourly_state, HOURLY_OUTPUT, HOURLY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    closed = closed.select(F.timestamp_millis("hour_ms").alias("hour"), "pattern", "active_ms")
     return (closed.writeStream.outputMode("append").format("parquet").option("path", out)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _upsert_deliveries(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_classified(parse_trace_lines(latest_deliveries(batch)), table)
-    return write
-
-
 def start_trace_ingest(lines: DataFrame, table: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Parse arriving deliveries and upsert them by file into the line table.
+    """Parse arriving deliveries into the line table, one folder per micro-batch.
 
-    Within a micro-batch only each file's latest delivery is kept; writing
-    with dynamic partition overwrite replaces the file's rows from earlier
-    deliveries in full.  A replayed batch rewrites the same files.
+    Readers resolve each file's latest delivery over all batches, so lines of
+    one delivery may arrive in several. A replayed batch replaces itself.
     """
-    return (lines.writeStream.foreachBatch(_upsert_deliveries(table))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ingest_trace_text(batch, table, f"stream-{batch_id}")
+
+    return (lines.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
