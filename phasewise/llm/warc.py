@@ -7,6 +7,7 @@ response, and every other page a revisit record that refers to it.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from datetime import datetime, timezone
@@ -70,7 +71,8 @@ def write_archives(pages: DataFrame, path: str, date: datetime | None = None, le
         F.lit("\r\n"), block)
     # Each row and the text writer's line separator make one complete record.
     (rows.join(firsts, F.col("digest") == F.col("d"), "left").select(record.alias("value"))
-     .write.option("lineSep", _RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .write.option("lineSep", _RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE)
+     .option("compression", "gzip").text(path))
 
 
 _FIELD = re.compile(rb"([^:\r\n]+):[ \t]*([^\r\n]*)\r\n")
@@ -106,7 +108,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 rows = []
-                for warc, http, payload in records_of(content.as_py()):
+                for warc, http, payload in records_of(gzip.decompress(content.as_py())):
                     kind = warc[b"warc-type"].decode()
                     size = len(payload) if kind == "response" else int(http[b"content-length"])
                     refers = _page(warc[b"warc-refers-to"]) if kind == "revisit" else None
