@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phasewise.functions.timecut import MS_PER_DAY, MS_PER_HOUR, overlap_ms, period_index_range
@@ -32,17 +32,24 @@ def _keys(key: Sequence[str] | str) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def _chunk(start: str, chunk_ms: int) -> Column:
+    """Time chunk of a start. Never null, so that no join adds a null filter
+    that would keep Spark from reusing a shuffle."""
+    return F.coalesce(F.floor(F.col(start) / F.lit(chunk_ms)).cast("long"), F.lit(0).cast("long"))
+
+
 def merge_ranges(df: DataFrame, key: Sequence[str] | str, start: str = "start", end: str = "end",
                  weight: str | None = None, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """Merge ranges ``[start, end]`` (``start <= end``) that overlap or touch, per key.
 
+    Ranges with a null key or start are left out.
     Returns ``(key, range_start, range_end, members)`` where ``members`` sums
     ``weight`` (1 per row when ``weight`` is None) over the merged rows.
     """
     k = _keys(key)
     w = F.col(weight) if weight else F.lit(1).cast("long")
     rows = df.select(*k, F.col(start).alias("__s"), F.col(end).alias("__e"), w.alias("__w")) \
-        .withColumn("__chunk", F.floor(F.col("__s") / F.lit(chunk_ms)).cast("long"))
+        .dropna(subset=[*k, "__s"]).withColumn("__chunk", _chunk("__s", chunk_ms))
 
     # 1. Sweep inside each (key, chunk).
     sweep = Window.partitionBy(*k, "__chunk").orderBy("__s", "__e")
@@ -87,7 +94,7 @@ def gaps_between(merged: DataFrame, key: Sequence[str] | str, chunk_ms: int = DE
     Returns ``(key, gap_start, gap_end, gap_ms)``.
     """
     k = _keys(key)
-    r = merged.withColumn("__chunk", F.floor(F.col("range_start") / F.lit(chunk_ms)).cast("long"))
+    r = merged.withColumn("__chunk", _chunk("range_start", chunk_ms))
     chunk_first = r.groupBy(*k, "__chunk").agg(F.min("range_start").alias("__first"))
     following = Window.partitionBy(*k).orderBy("__chunk")
     chunk_first = chunk_first.withColumn("__next_chunk_first", F.lead("__first").over(following)).drop("__first")

@@ -3,8 +3,9 @@
 The k-th smallest value of a group is found in two levels:
 
 1. count rows per ``(group, value)``;
-2. map each value to a *range id* that never decreases as the value grows
-   (a logarithmic scale, so heavy tails spread over many ranges);
+2. map each value to a *range id* that never decreases as the value grows:
+   a logarithmic one, so heavy tails spread over many ranges, plus the linear
+   position in the group, so values far from zero but close together do too;
 3. prefix-sum the small table of per-range counts inside each group;
 4. only in the ranges that hold a wanted rank, run a cumulative count over
    the distinct values, partitioned by ``(group, range)``.
@@ -22,14 +23,30 @@ from pyspark.sql import functions as F
 
 # Range ids per unit of log1p(|value|): about 1.6% relative width per range.
 RANGE_RESOLUTION = 64
+# Linear positions between a group's smallest and largest value.
+LINEAR_RANGES = 4096
 # Ranks produced per task-sized slice when numbering a very common value.
 RANK_SLICE = 1 << 20
 _ALL = "__all"
 
 
-def range_id(v: Column) -> Column:
-    """Monotone (non-decreasing) bucket id of a double on a logarithmic scale."""
-    return (F.signum(v) * F.floor(F.log1p(F.abs(v)) * F.lit(RANGE_RESOLUTION))).cast("long")
+def range_id(v: Column, lo: Column, hi: Column) -> Column:
+    """Monotone (non-decreasing) range id of a double within ``[lo, hi]``."""
+    scale = F.signum(v) * F.floor(F.log1p(F.abs(v)) * F.lit(RANGE_RESOLUTION))
+    # Halves, as the difference of two large doubles may be infinite.
+    width = hi / 2 - lo / 2
+    position = F.when(width > 0, F.floor((v / 2 - lo / 2) / width * F.lit(LINEAR_RANGES))).otherwise(F.lit(0))
+    # Never null, so that no join adds a null filter that would keep Spark from reusing a shuffle.
+    return F.coalesce((scale + position).cast("long"), F.lit(0).cast("long"))
+
+
+def _with_ranges(vc: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``vc`` with the range id of each value in its group."""
+    # The count is read too, so that the counted values are shuffled once for both sides.
+    bounds = vc.groupBy(*by).agg(F.min("v").alias("__lo"), F.max("v").alias("__hi"), F.sum("c").alias("__rows")) \
+        .where("__rows > 0").drop("__rows")
+    bounded = vc.join(bounds, on=list(by)) if by else vc.crossJoin(F.broadcast(bounds))
+    return bounded.withColumn("__rid", range_id(F.col("v"), F.col("__lo"), F.col("__hi"))).drop("__lo", "__hi")
 
 
 def _keys(by: Sequence[str] | str) -> list[str]:
@@ -91,9 +108,8 @@ def values_at_ranks(vc: DataFrame, targets: DataFrame, by: Sequence[str] | str =
     with ``value`` added.
     """
     by = _keys(by)
-    vc, g = _with_group(vc, by)
+    vc, g = _with_group(_with_ranges(vc, by), by)
     targets, _ = _with_group(targets, by)
-    vc = vc.withColumn("__rid", range_id(F.col("v")))
     ranges = _range_table(vc, g)
     hits = targets.join(ranges, on=g) \
         .where((F.col("rank") >= F.col("__start")) & (F.col("rank") < F.col("__end"))) \
@@ -108,8 +124,7 @@ def values_at_probs(vc: DataFrame, probs: Sequence[float], by: Sequence[str] | s
     per-range table, which already knows each group's size."""
     probs = _check_probs(probs)
     by = _keys(by)
-    vc, g = _with_group(vc, by)
-    vc = vc.withColumn("__rid", range_id(F.col("v")))
+    vc, g = _with_group(_with_ranges(vc, by), by)
     ranges = _range_table(vc, g)
     hits = ranges.select(*g, "__rid", "__start", "__end", "__n",
                          F.explode(F.array(*[F.lit(p) for p in probs])).alias("p")) \
@@ -161,7 +176,7 @@ def ordinal_rank(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
     slices of :data:`RANK_SLICE` spread over the cluster.
     """
     name = name or col
-    vc = value_counts(clean_values(df, col)).withColumn("__rid", range_id(F.col("v")))
+    vc = _with_ranges(value_counts(clean_values(df, col)))
     per_range = vc.groupBy("__rid").agg(F.sum("c").alias("__rc"))
     # One row per range id: at most a few tens of thousands for any double, so
     # the single-partition prefix sum and the broadcast are bounded.

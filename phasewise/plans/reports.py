@@ -161,10 +161,11 @@ def trace_report_suite(spark: SparkSession, lines: DataFrame, run: RunFolders, b
         outputs.append(lines_df.select(F.lit(name).alias("report"), "line_no", "text"))
 
     profiles = _materialise(spark, duration_profiles(phases, bins), run.out("duration_profiles"))
-    by_report = sinks.distribution_lines_by_key(profiles, "report")
-    sinks.write_lines_by_key(by_report, "report", run.out("duration_reports"))
-    outputs.append(by_report.select(F.concat(F.lit("duration_"), F.col("report")).alias("report"),
-                                    "line_no", "text"))
+    for name, dialect in (("duration", sinks.SEMICOLON), ("duration_comma", sinks.COMMA)):
+        by_report = sinks.distribution_lines_by_key(profiles, "report", dialect)
+        sinks.write_lines_by_key(by_report, "report", run.out(f"{name}_reports"))
+        outputs.append(by_report.select(F.concat(F.lit(f"{name}_"), F.col("report")).alias("report"),
+                                        "line_no", "text"))
 
     for name, profile in (("pattern_count", durations.pattern_count_distribution(phases, bins)),
                           ("job_count", durations.job_count_distribution(phases, bins))):

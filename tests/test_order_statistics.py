@@ -8,7 +8,7 @@ import random
 import pytest
 
 from phasewise.operators.distribution import distribution, histogram
-from phasewise.operators.ranking import exact_quantiles, ordinal_rank, value_at_rank
+from phasewise.operators.ranking import _with_ranges, exact_quantiles, ordinal_rank, value_at_rank, value_counts
 
 
 def _values(seed, n, keys=3):
@@ -130,3 +130,18 @@ def test_bad_arguments(spark):
         exact_quantiles(df, "v", [1.5])
     with pytest.raises(ValueError):
         value_at_rank(df, "v", [-1])
+
+
+def test_clustered_large_values_spread_over_many_ranges(spark):
+    base = 1_772_000_000_000
+    df = spark.range(20_000).selectExpr(f"double({base} + id * 100000) AS v")
+    per_range = _with_ranges(value_counts(df)).groupBy("__rid").count().agg({"count": "max", "__rid": "count"}).first()
+    assert max(per_range) > 1000 and min(per_range) < 50
+    assert [r.value for r in exact_quantiles(df, "v", [0.25, 1.0]).orderBy("p").collect()] == \
+        [base + 5000 * 100000.0, base + 19_999 * 100000.0]
+
+
+def test_quantiles_of_extreme_doubles(spark):
+    values = [-1.7e308, -5e-324, 0.0, 5e-324, 1.0, 1.7e308]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert [r.value for r in value_at_rank(df, "v", range(6)).orderBy("rank").collect()] == values
