@@ -60,8 +60,8 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str) -> DataF
     """``(node, component)`` for every node of ``edges(a, b)``, where
     ``component`` is the smallest node reachable from it.
 
-    Alternates two rewirings until nothing changes: every node connects its
-    larger neighbours, then its smaller ones, to its smallest neighbour. The
+    Alternates two rewirings until only stars are left: every node connects
+    its larger neighbours, then its smaller ones, to its smallest neighbour. The
     rounds grow with the logarithm of a component's diameter, no step gathers
     a node's neighbours, and a node with very many of them is split by the
     skew handling of the joins.
@@ -69,10 +69,17 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str) -> DataF
     def smallest(directed: DataFrame) -> DataFrame:
         return directed.groupBy("u").agg(F.min("v").alias("m"))
 
+    def only_stars(directed: DataFrame) -> bool:
+        ends = F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                 F.struct(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+        nodes = directed.select(ends.alias("e")).select("e.*").groupBy("node").agg(
+            F.sum("up").alias("up"), F.max("down").alias("down"))
+        return nodes.agg(F.max(F.col("up") + F.col("down"))).first()[0] in (None, 1)
+
     current = scratch.save(
         edges.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
         .distinct(), f"{name}-0")
-    seen, step = None, 0
+    step = 0
     while True:
         both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = smallest(both).select("u", F.least("u", "m").alias("m"))
@@ -84,10 +91,9 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str) -> DataF
         step += 1
         following = scratch.save(small, f"{name}-{step}")
         scratch.drop(f"{name}-{step - 1}")
-        state = following.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen:
+        if only_stars(following):
             break
-        seen, current = state, following
+        current = following
     return (following.select(F.col("u").alias("node"), F.col("v").alias("component"))
             .unionByName(following.select(F.col("v").alias("node"), F.col("v").alias("component")))
             .distinct())
