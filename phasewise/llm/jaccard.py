@@ -19,7 +19,7 @@ from phasewise.llm.words import SpanHasher, combine, mix, text_bytes, window_has
 #: Share of all tokens, by hash, that the first look at rarity counts.
 SAMPLED = 0.3
 
-#: Sets below this size are looked at in full from the start.
+#: Sets below this size count all their tokens from the start.
 SMALL_SET = 64
 
 #: Sets without a group of their own that are compared at once with the others.
@@ -153,20 +153,27 @@ def join_similar(docs: DataFrame, percent: int = 80, size: int = 5, orders: int
             sums = np.concatenate([[0], np.cumsum(mix(hashes), dtype=np.uint64)]).astype(np.uint64)
             ends = np.cumsum(counts)
             ids = combine(sums[ends] - sums[ends - counts], counts)
-            seen = (mix(hashes ^ np.uint64(0x5851F42D4C957F2D)) < limit) | (counts[owner] * percent < SMALL_SET * 100)
+            # What is similar to a small set shows all its tokens, so that all of the small one's can count.
+            counted = (mix(hashes ^ np.uint64(0x5851F42D4C957F2D)) < limit) | (counts[owner] < SMALL_SET)
+            shown = ~counted & (counts[owner] * percent < SMALL_SET * 100)
             yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(counts), pa.array(ids.view(np.int64)), _lists(owner[seen], hashes[seen], n)],
-                names=["key", "n", "set", "tokens"])
+                [batch["key"], pa.array(counts), pa.array(ids.view(np.int64)),
+                 *[_lists(owner[own], hashes[own], n) for own in (counted, shown)]],
+                names=["key", "n", "set", "tokens", "shown"])
 
     kind = docs.schema[key].dataType.simpleString()
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    described = scratch.save(source.mapInArrow(describe, f"key {kind}, n long, set long, tokens array<long>"), "sets")
+    described = scratch.save(source.mapInArrow(describe, f"key {kind}, n long, set long, tokens array<long>, shown array<long>"), "sets")
     classes = scratch.save(described.filter("n > 0").groupBy("set").agg(F.min("key").alias("key"), F.min("n").alias("n")),
                            "classes")
 
     # A token found in one class only leads nowhere. A set with enough of them has no partner.
-    lonely = (described.select("set", F.explode("tokens").alias("token")).groupBy("token")
-              .agg(F.min("set").alias("set"), F.max("set").alias("other")).filter("set = other")
+    # Tokens that are only shown tell others that they are not alone, but may be missing there.
+    seen = F.explode(F.concat(F.transform("tokens", lambda t: F.struct(t.alias("token"), F.lit(True).alias("counted"))),
+                              F.transform("shown", lambda t: F.struct(t.alias("token"), F.lit(False).alias("counted")))))
+    lonely = (described.select("set", seen.alias("t")).select("set", "t.*").groupBy("token")
+              .agg(F.min("set").alias("set"), F.max("set").alias("other"), F.max("counted").alias("counted"))
+              .filter("set = other and counted")
               .groupBy("set").agg(F.count("*").alias("lonely")))
     left = scratch.save(classes.select("set", "n").join(lonely, "set", "left")
                         .filter(F.coalesce("lonely", F.lit(0)) < _needed("n", percent)).select("set"), "left")

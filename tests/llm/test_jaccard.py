@@ -64,6 +64,16 @@ def test_matches_all_pairs(spark):
     assert sorted(map(tuple, jaccard.join_similar(table.repartition(4)).collect())) == all_pairs(rows)
 
 
+def test_near_copies_around_the_size_from_which_tokens_are_sampled(spark):
+    draw = np.random.default_rng(8)
+    rows = []
+    for size in range(60, 111):  # each text, and the same with one to a tenth more words
+        words = [f"w{n}" for n in draw.integers(0, 10**9, size + size // 10)]
+        rows += [(len(rows) + k, " ".join(words[:size + more])) for k, more in enumerate((0, 1, size // 10))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, jaccard.join_similar(table).collect())) == all_pairs(rows)
+
+
 def test_small_table(spark):
     docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
