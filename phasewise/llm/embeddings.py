@@ -21,7 +21,7 @@ from phasewise.llm.shared import Scratch, connected_components
 #: Vectors of one bucket compared in one go; larger buckets are cut into tiles.
 TILE = 512
 
-#: Vectors per table that one task call compares, bucket by bucket.
+#: Rows of one table that one task call compares, bucket by bucket.
 BATCH = 4096
 
 
@@ -123,6 +123,22 @@ def _meet_first(x: np.ndarray, y: np.ndarray, table: int, bucket: np.ndarray) ->
     return first
 
 
+def _tiled(places: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every vector of ``places(id, d, table, bucket)`` once per pair of tiles
+    ``a, b`` that it is compared in, with the pair's ``batch``.
+
+    A large bucket's rows grow with its square, and so do the batches.
+    """
+    bucket = ["d", "table", "bucket"]
+    shared = scratch.save(places.groupBy(*bucket).agg(F.count("*").alias("n")).filter("n > 1")
+                          .withColumn("tiles", F.ceil(F.col("n") / TILE).cast("int")), "buckets")
+    rows = shared.groupBy("d", "table").agg(F.sum(F.col("n") * F.col("tiles")).alias("rows")).agg(F.max("rows")).first()[0] or 0
+    return (places.join(shared, bucket).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .select("id", *bucket, "tile", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"))
+            .withColumn("batch", F.pmod(F.xxhash64("bucket", "a", "b"), F.lit(1 + rows // BATCH))))
+
+
 def link_vectors(table: DataFrame, cosine: float = 0.9, recall: float = 0.99,
                  key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Links between vectors with a cosine of at least ``cosine``:
@@ -165,13 +181,7 @@ def link_vectors(table: DataFrame, cosine: float = 0.9, recall: float = 0.99,
                         names=["id", "d", "table", "bucket"])
 
     places = scratch.save(classes.select("id", "v").mapInArrow(hashed, "id long, d int, table int, bucket long").distinct(), "places")
-    bucket = ["d", "table", "bucket"]
-    shared = places.groupBy(*bucket).agg(F.count("*").alias("n")).filter("n > 1").withColumn("tiles", F.ceil(F.col("n") / TILE).cast("int"))
-    tiled = (places.join(shared, bucket).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-             .select("id", *bucket, "tile", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"))
-             .withColumn("batch", F.pmod(F.xxhash64("bucket", "a", "b"), F.lit(1 + sum(lengths.values()) // BATCH)))
-             .join(classes, "id"))
+    tiled = _tiled(places, scratch).join(classes, "id")
 
     def compare(group: pa.Table) -> pa.Table:
         d, t = group["d"][0].as_py(), group["table"][0].as_py()

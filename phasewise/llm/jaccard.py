@@ -80,6 +80,25 @@ def _shared(x: pa.ListArray, y: pa.ListArray) -> np.ndarray:
     return counts.reshape(len(y), len(x))
 
 
+def _tile_pairs(meet: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of all comparisons as ``batch, set, group``, from the ``rows``
+    rows of ``meet(main, set, group, outside)``.
+
+    Each pair of tiles of a large block is a batch of its own, so no batch grows
+    with the block. Blocks that need no tiles share batches.
+    """
+    tiles = meet.groupBy("main").agg(F.ceil(F.sum(F.col("outside").cast("int")) / TILE).alias("packs"),
+                                     F.ceil(F.count("*") / (8 * TILE)).alias("tiles"))
+    dealt = meet.join(tiles, "main").withColumn("cut", F.col("packs") * F.col("tiles") > 1)
+    mine = lambda n: F.pmod(F.xxhash64("set"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    place = (F.when(F.col("cut"), F.xxhash64("main", "pack", "tile"))
+             .otherwise(F.pmod(F.xxhash64("main"), F.lit(1 + rows // (8 * TILE)))).alias("batch"))
+    side = lambda dealt: dealt.select(place, "set", "group").distinct()
+    return (side(dealt.filter("outside").withColumn("pack", mine("packs")).withColumn("tile", every("tiles"))),
+            side(dealt.withColumn("tile", mine("tiles")).withColumn("pack", every("packs"))))
+
+
 def _remaining_links(grouped: DataFrame, sets: DataFrame, scratch: Scratch, percent: int, orders: int) -> DataFrame:
     """Links between sets of different groups that share a block.
 
@@ -93,17 +112,8 @@ def _remaining_links(grouped: DataFrame, sets: DataFrame, scratch: Scratch, perc
             .filter("groups > 1").drop("groups"))
     meet = scratch.save(grouped.join(main, "token").select("main", "set", "group", (F.col("group") != F.col("main")).alias("outside"))
                         .distinct(), "meet")
-    tiles = meet.groupBy("main").agg(F.ceil(F.sum(F.col("outside").cast("int")) / TILE).alias("packs"),
-                                     F.ceil(F.count("*") / (8 * TILE)).alias("tiles"))
-    batches = 1 + meet.count() // (8 * TILE)
-    dealt = meet.join(tiles, "main")
-    mine = lambda n: F.pmod(F.xxhash64("set"), n)
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    place = F.pmod(F.xxhash64("main", "pack", "tile"), F.lit(batches)).alias("batch")
     columns = ["tokens", *[f"prefix{k}" for k in range(orders)]]
-    side = lambda rows: rows.select(place, "set", "group").distinct().join(sets.select("set", "n", *columns), "set")
-    seekers = side(dealt.filter("outside").withColumn("pack", mine("packs")).withColumn("tile", every("tiles")))
-    others = side(dealt.withColumn("tile", mine("tiles")).withColumn("pack", every("packs")))
+    seekers, others = (side.join(sets.select("set", "n", *columns), "set") for side in _tile_pairs(meet, meet.count()))
 
     def compare(x: pa.Table, y: pa.Table) -> pa.Table:
         get = lambda table, c: table[c].combine_chunks()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from phasewise.llm import embeddings
+from phasewise.llm.shared import Scratch
 
 
 def brute_force(rows, cosine=0.9):
@@ -44,6 +47,15 @@ def test_links_and_components_match_all_pairs(spark, monkeypatch):
     assert np.mean([r.component_id == expected[r.vec_id][1] for r in got]) > 0.98
 
 
+def test_batches_do_not_grow_with_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "TILE", 16)
+    monkeypatch.setattr(embeddings, "BATCH", 128)
+    places = spark.range(1200).selectExpr("id", "8 as d", "0 as table", "if(id < 900, 0, id div 2) as bucket")
+    rows = embeddings._tiled(places, Scratch(spark, "test")).collect()
+    assert max(Counter(r.batch for r in rows).values()) <= 4 * 128
+    assert len({(r.a, r.b) for r in rows if r.bucket == 0}) == 57 * 58 // 2
+
+
 @pytest.mark.parametrize("d", [1, 2, 5, 64])
 def test_turning_keeps_lengths(d):
     hasher = embeddings.CrossPolytope(d, 1, 1)

@@ -4,6 +4,7 @@ the small table."""
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -74,6 +75,21 @@ def test_near_copies_around_the_size_from_which_tokens_are_sampled(spark):
     assert sorted(map(tuple, jaccard.join_similar(table).collect())) == all_pairs(rows)
 
 
+def test_batches_do_not_grow_with_a_block(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE", 16)
+    rows = [(0, i, i if i < 1500 else 0, i < 1500) for i in range(1, 2001)]  # one block, most sets outside its main group
+    rows += [(9000 + i // 2, 5000 + i, 5000 + i, i % 2 == 0) for i in range(200)]
+    meet = spark.createDataFrame(rows, "main long, set long, group long, outside boolean")
+    seekers, others = ([(r.batch, r.set) for r in side.collect()] for side in jaccard._tile_pairs(meet, len(rows)))
+    assert max(Counter(b for b, _ in seekers).values()) <= 4 * 16
+    assert max(Counter(b for b, _ in others).values()) <= 4 * 8 * 16
+    batches = [defaultdict(set), defaultdict(set)]
+    for own, side in zip(batches, (seekers, others), strict=True):
+        for batch, name in side:
+            own[name].add(batch)
+    assert all(batches[0][a] & batches[1][b] for a in range(1, 1500, 7) for b in range(1, 2001, 11))
+
+
 def test_small_table(spark):
     docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
