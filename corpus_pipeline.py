@@ -7,7 +7,7 @@ one's documents, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phasewise.llm import jaccard, mixing, packing, quality, repeats
@@ -20,17 +20,22 @@ def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*columns) if "n_chars" in columns else docs.select(*columns)
 
 
+def _identity(*others: str) -> Column:
+    """What tells rows apart, also those without an id: the id, null last, and the text."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *others, F.xxhash64("text").alias("text_hash"))
+
+
 def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove failing lines; documents that fail as a whole go."""
     return _with_text(quality.clean_lines(docs).filter("kept"), "text", docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of similar documents, that with the smallest id stays."""
-    groups = jaccard.join_similar(docs)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    text = F.xxhash64("text").alias("text_hash")
-    return docs.join(first, "doc_id").select("*", text).dropDuplicates(["doc_id", "text_hash"]).select(*docs.columns)
+    """Of each group of similar documents, that with the smallest id stays; one
+    without an id only if no other has one."""
+    rows = docs.withColumn("__row", _identity())
+    first = jaccard.join_similar(rows, key="__row").filter("__row = component_id").select("__row").distinct()
+    return rows.join(first, "__row").dropDuplicates(["__row"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +46,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as its source's weight asks for."""
-    return mixing.repeat_rows(docs, mixing.mix_sources(docs))
+    rows = docs.withColumn("__row", _identity("source"))
+    return mixing.repeat_rows(rows, mixing.mix_sources(rows, key="__row"), key="__row").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

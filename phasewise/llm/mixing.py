@@ -117,8 +117,12 @@ def mix_sources(docs: DataFrame, weights=cyclic_weights, share: float = 1.5, mos
 
 
 def repeat_rows(docs: DataFrame, taken: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` as the mix has them: each row as often as ``taken`` says."""
-    times = (taken.filter("taken > 0").groupBy(key)
+    """``docs`` as the mix has them: each row as often as ``taken`` says.
+
+    Rows that share a key, null included, are taken equally often; ``key`` has
+    to tell apart what the mix does.
+    """
+    times = (taken.filter("taken > 0").groupBy(F.col(key).alias("__key"))
              .agg(F.max((F.col("taken") / F.col("size")).cast("int")).alias("__times")))
-    return (docs.join(times, key).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times")))
+    return (docs.join(times, F.col(key).eqNullSafe(F.col("__key"))).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times")))
             .select(*docs.columns))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 
@@ -32,3 +33,15 @@ def test_stages_take_effect(spark, scratch_dir):
     texts = {r.doc_id: r.text for r in results["repeated_passages"]}
     assert passage in texts[60] and passage not in texts[61]
     assert set(ids["packing"]) == set(ids["source_mix"]) <= set(ids["repeated_passages"])
+
+
+def test_documents_without_an_id_stay(spark, scratch_dir):
+    texts = {n: prose(200 + n, 120) for n in range(5)}
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[2]), (8, texts[3]), (8, texts[4])]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).localCheckpoint()
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(
+        [(None, texts[0]), (None, texts[1]), (7, texts[2]), (8, texts[3]), (8, texts[4])])
+    mixed = Counter((r.doc_id, r.text) for r in corpus_pipeline.mix(spark, left, scratch_dir).collect())
+    # One source gives one and a half times its words: every document once, some twice.
+    assert set(mixed) == {(r.doc_id, r.text) for r in left.collect()} and 6 <= mixed.total() <= 9
