@@ -1,21 +1,19 @@
 """Main text of web pages by templates deduced from the pages of each host.
 
-The elements of a page are its tokens. Tokens with the same number of
-occurrences on every page of a host form an equivalence class; a class found
-on most pages belongs to the host's template, nested by where its elements lie.
-The slot of the template that holds most running text is the article.
+A host's template is what most of its pages have in common: an article element
+that holds most of their text, or else the blocks whose text recurs from page to
+page. What the template leaves open is the article.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from phasewise.llm.shared import Scratch
 
@@ -33,8 +31,11 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q s samp small span "
     "strike strong sub sup time tt u var wbr".split())
 
-#: Elements that can hold a whole article; the others hold parts of one.
-CONTAINERS = ("article", "main", "div", "section", "body", "td", "center")
+#: Elements whose own text is the site's or the page's as a whole.
+BLOCKS = frozenset("div section body td center ul ol dl".split())
+
+#: Different pages a host needs before text they share counts as the site's.
+FEWEST_PAGES = 3
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLES = frozenset(("article", "main"))
@@ -87,75 +88,103 @@ def pieces(page: str):
         yield open_, new_block, page[at:]
 
 
-def page_tokens(page: str) -> dict[str, list[int]]:
-    """By element outside of which no text is lost: how often it holds text
-    that may be an article's, its depth, and how many characters."""
-    found: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    last: list = []
-    for elements, _, text in pieces(page):
+def _in_article(elements: list) -> bool:
+    return any(t.partition(".")[0] in ARTICLES for t, _ in elements)
+
+
+def block_texts(found: list[tuple]) -> tuple[list[int], list[int]]:
+    """For each of a page's ``pieces``, the number of the innermost block around
+    it; and for each block a hash of its own text outside of article elements, 0
+    if that is blank."""
+    numbers, owner, texts = {}, [], []
+    for elements, new_block, text in found:
+        element = next((e for e in reversed(elements) if e[0].partition(".")[0] in BLOCKS), None)
+        number = numbers.setdefault(id(element), len(texts))  # the pieces keep their elements alive
+        if number == len(texts):
+            texts.append([])
+        owner.append(number)
+        if not (elements and elements[-1][1] or _in_article(elements)):
+            texts[number].append(" " * new_block + text)
+    plain = (" ".join(html.unescape("".join(t)).split()) for t in texts)
+    return owner, [int.from_bytes(hashlib.blake2b(t.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
+                   if t else 0 for t in plain]
+
+
+def page_tokens(page: str) -> list[tuple[str | None, int, int, int, int]]:
+    """What may belong to the template, as ``(element, block, n, depth, size)``:
+    article elements, how often they hold text, their depth and characters;
+    hashes of the blocks outside of them; and, with neither, the whole page."""
+    parts, found, last, total = list(pieces(page)), {}, [], 0
+    for elements, _, text in parts:
         size = len(text.strip())
         if size and not (elements and elements[-1][1]):
+            total += size
             for depth, element in enumerate(elements):
-                if element[0].partition(".")[0] not in INLINE:
-                    own = found[element[0]]
+                if element[0].partition(".")[0] in ARTICLES:
+                    own = found.setdefault(element[0], [0, 0, 0])
                     own[0] += not (depth < len(last) and last[depth] is element)
                     own[1], own[2] = max(own[1], depth), own[2] + size
             last = elements
-    return found
-
-
-def main_text(page: str, slot: str | None) -> str:
-    """The text in ``slot``; in the page's article elements if it has no such
-    slot; and else all text that may be an article's."""
-    blocks: dict[str, list[str]] = {"slot": [], "article": [], "any": []}
-    for elements, new_block, text in pieces(page):
+    blocks = set(block_texts(parts)[1]) - {0}
+    return [(None, 0, 1, 0, total), *((t, 0, *own) for t, own in found.items()), *((None, b, 1, 0, 0) for b in blocks)]
+
+
+def main_text(page: str, slot: str | None, site: frozenset[int] = frozenset()) -> str:
+    """The text in the article element ``slot``, or in any article element of a
+    page without it. Where the host has no slot, all text that may be an
+    article's, but for blocks whose hashes are in ``site``."""
+    found = list(pieces(page))
+    owner, hashes = block_texts(found) if site else ([0] * len(found), [0])
+    blocks: dict[str, list[str]] = {"slot": [], "article": [], "left": [], "any": []}
+    for (elements, new_block, text), block in zip(found, owner, strict=True):
         if elements and elements[-1][1]:
             text, new_block = "", True  # what is left out still parts the blocks
-        tokens = [t for t, _ in elements]
-        for name, inside in (("slot", slot in tokens), ("article", any(t.partition(".")[0] in ARTICLES for t in tokens)),
-                             ("any", True)):
+        in_article = _in_article(elements)
+        for name, inside in (("slot", slot is not None and any(t == slot for t, _ in elements)),
+                             ("article", slot is not None and in_article),
+                             ("left", in_article or hashes[block] not in site), ("any", True)):
             if inside:
                 blocks[name].append(" " * new_block + text)
             elif blocks[name]:
                 blocks[name].append(" ")
-    texts = (" ".join(html.unescape("".join(blocks[name])).split()) for name in ("slot", "article", "any"))
+    texts = (" ".join(html.unescape("".join(own)).split()) for own in blocks.values())
     return next((t for t in texts if t), "")
 
 
 def host_templates(pages: DataFrame, share: float = 0.5, main_share: float = 0.8) -> DataFrame:
-    """``(host, slot)``: the element of each host's template that holds the article.
-
-    ``pages`` has ``host``, ``page`` (a key) and ``html``. Occurrence vectors
-    are compared by fingerprints, sums of a random number per page and count,
-    so a host's pages are never gathered. The template's elements are those of
-    classes found on at least ``share`` of the pages with at most one element
-    a page. The slot is the innermost container that holds ``main_share`` of
-    the text, or the article element if that does.
+    """``(host, slot, site)``: the element that holds each host's articles, if
+    it has one, and hashes of the blocks that belong to the site.
+
+    ``pages`` has ``host``, ``page`` (equal for equal pages) and ``html``. The
+    slot is the innermost article element found on at least ``share`` of the
+    pages, once a page, with ``main_share`` of all text. The site's blocks have
+    the same text on at least ``share`` of its different pages. A host's pages
+    are never gathered.
     """
+    names = ["host", "page", "element", "block", "n", "depth", "size"]
+    types = [pa.string(), pa.int64(), pa.string(), *[pa.int64()] * 4]
+
     def count(batches):
         for batch in batches:
-            rows = [(host, page, token, n, depth, size)
-                    for host, page, text in zip(*(batch[c].to_pylist() for c in ("host", "page", "html")), strict=True)
-                    for token, (n, depth, size) in page_tokens(text or "").items()]
-            columns = zip(*rows, strict=True) if rows else [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(
-                columns, (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
-                names=["host", "page", "token", "n", "depth", "size"])
+            rows = [(host, page, *token) for host, page, text in zip(*(batch[c].to_pylist() for c in names[:2] + ["html"]), strict=True)
+                    for token in page_tokens(text or "")]
+            columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names=names)
 
     tokens = pages.select("host", "page", "html").mapInArrow(
-        count, "host string, page long, token string, n long, depth long, size long")
-    vectors = tokens.groupBy("host", "token").agg(
-        F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("pages"),
-        F.max("n").alias("most"), F.avg("depth").alias("depth"), F.sum("size").alias("size"))
-    host = Window.partitionBy("host")
-    classes = Window.partitionBy("host", "vector")
-    template = (vectors.withColumn("of", F.max("pages").over(host)).withColumn("all", F.max("size").over(host))
-                .withColumn("class_size", F.max("size").over(classes))
-                .filter((F.col("most") == 1) & (F.col("pages") >= share * F.col("of")))
-                .filter((F.col("class_size") >= main_share * F.col("all")) & (F.col("size") >= main_share * F.col("all"))))
-    tag = F.substring_index("token", ".", 1)
-    return (template.filter(tag.isin(*CONTAINERS)).groupBy("host")
-            .agg(F.max_by("token", F.struct(tag.isin(*ARTICLES), "depth", "size", "token")).alias("slot")))
+        count, "host string, page long, element string, block long, n long, depth long, size long")
+    once = tokens.groupBy("host", "element", "block", "page").agg(
+        F.max("n").alias("n"), F.max("depth").alias("depth"), F.max("size").alias("size"))
+    found = once.groupBy("host", "element", "block").agg(
+        F.count("*").alias("pages"), F.max("n").alias("most"), F.avg("depth").alias("depth"), F.sum("size").alias("size"))
+    found = Scratch(pages.sparkSession, "templates").save(found.filter((F.col("block") == 0) | (F.col("pages") >= FEWEST_PAGES)), "found")
+    whole = F.col("element").isNull() & (F.col("block") == 0)
+    hosts = found.filter(whole).select(F.col("host").alias("h"), F.col("pages").alias("of"), F.col("size").alias("all"))
+    template = found.filter(~whole).join(hosts, F.col("host") == F.col("h")).filter(F.col("pages") >= share * F.col("of"))
+    is_slot = F.col("element").isNotNull() & (F.col("most") == 1) & (F.col("size") >= main_share * F.col("all"))
+    return template.groupBy("host").agg(
+        F.max_by("element", F.when(is_slot, F.struct("depth", "size", "element"))).alias("slot"),
+        F.collect_list(F.when(F.col("block") != 0, F.col("block"))).alias("site"))
 
 
 def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", markup: str = "html") -> DataFrame:
@@ -164,22 +193,25 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", m
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
     styles and comments are left out; character references are decoded, and
     white space between words is one space. A null or empty page has an empty
-    text. Pages without a host, or with a null URL, share one template.
+    text. Where a host has no article element, all text stays that does not
+    recur on most of its pages. Pages without a host, or with a null URL, share
+    one template.
     Repeated rows each give a row; an empty table gives none.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
     source = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(markup).alias("html"), host.alias("host"))
     scratch = Scratch(pages.sparkSession, "templates")
-    slots = scratch.save(host_templates(source.withColumn("page", F.xxhash64("key", "url"))), "slots")
+    slots = scratch.save(host_templates(source.withColumn("page", F.xxhash64("html"))), "slots")
     kind = pages.schema[key].dataType.simpleString()
 
     def extract(batches):
         for batch in batches:
-            texts = [main_text(h or "", s) for h, s in zip(batch["html"].to_pylist(), batch["slot"].to_pylist(), strict=True)]
+            texts = [main_text(h or "", slot, frozenset(site or ()) if slot is None else frozenset())
+                     for h, slot, site in zip(*(batch[c].to_pylist() for c in ("html", "slot", "site")), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], batch["url"], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 names=[key, "url", "text", "n_chars"])
 
     joined = source.join(slots.withColumnRenamed("host", "h"), F.col("host") == F.col("h"), "left")
-    return joined.select("key", "url", "html", "slot").mapInArrow(
+    return joined.select("key", "url", "html", "slot", "site").mapInArrow(
         extract, f"`{key}` {kind}, url string, text string, n_chars long")

@@ -24,6 +24,18 @@ def test_deduced_slot_without_article_elements(spark):
     assert [got[i].text for i in (10, 11, 12, 13)] == ["Only text", "", "", "a < b"]
 
 
+def test_all_parts_of_an_article_stay_and_site_text_goes(spark):
+    page = ("<html><body><div class=x1>The site's own motto</div><div class=a>Intro {i}.</div><div class=b>" + "Story {i} goes on. " * 20
+            + "</div><ul><li>First</li><li>Second</li></ul></body></html>")
+    rows = [(i, f"http://h/{i}", page.replace("{i}", str(i))) for i in range(6)]
+    rows += [(10 + i, f"http://copies/{i}", page.replace("{i}", "7")) for i in range(6)]  # one page only, so nothing tells site from text
+    got = {r.page_id: r.text for r in templates.extract_articles(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    story = lambda i: f"Intro {i}. " + " ".join([f"Story {i} goes on."] * 20)
+    assert [got[i] for i in range(6)] == [story(i) for i in range(6)]
+    assert all(story(7) in got[10 + i] for i in range(6))
+
+
 def test_small_table(spark):
     pages = spark.read.parquet(data_dir("sf0.01") + "/pages.parquet")
     got = {r.page_id: r.text for r in templates.extract_articles(pages).collect()}
