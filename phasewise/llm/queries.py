@@ -35,8 +35,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of each of ``documents``, none above the byte limit."""
-    return sharding.assign_shards(_table(spark, folder, "documents"))
+    """Writes ``documents`` to shards, none above the byte limit, and lists what they hold."""
+    docs, path = _table(spark, folder, "documents"), Scratch(spark, "shards").path("files")
+    if docs.isEmpty():
+        return sharding.assign_shards(docs)
+    sharding.write_shards(docs, path)
+    return sharding.read_shards(spark, path)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phasewise.llm.shared import Scratch
@@ -63,30 +63,55 @@ def _prefix(depth: int) -> Column:
     return F.shiftrightunsigned("hash", 64 - depth) if depth else F.lit(0).cast("long")
 
 
+def _with_shards(docs: DataFrame, limit: int, key: str, text: str) -> DataFrame:
+    """``row, bytes, shard, depth, shard_bytes``, where ``row`` holds a whole row of ``docs``."""
+    spark = docs.sparkSession
+    scratch = Scratch(spark, "shards")
+    # Stored once, so that a row keeps its number.
+    rows = scratch.save(docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"),
+        F.xxhash64(F.lit("shard"), F.col(key), F.col(text)).alias("hash"),
+        F.monotonically_increasing_id().alias("number")), "rows")
+    # Copies of a row share a hash. Where they exceed a shard together, their numbers part them.
+    large = scratch.save(rows.groupBy("hash").agg(F.sum("bytes").alias("size"), F.count("*").alias("n"))
+                         .filter((F.col("size") > limit) & (F.col("n") > 1)).select(F.col("hash").alias("shared")), "large")
+    rows = (rows.join(F.broadcast(large), F.col("hash") == F.col("shared"), "left")
+            .withColumn("hash", F.when(F.col("shared").isNull(), F.col("hash")).otherwise(F.xxhash64("hash", "number"))))
+    directory = shard_directory(rows.select("hash", "bytes"), limit)
+    entries = spark.createDataFrame(
+        [(d, p, number, size) for number, (d, p, size) in enumerate(directory)],
+        "depth int, prefix long, shard int, shard_bytes long")
+    depths = sorted({d for d, _, _ in directory})
+    tries = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), _prefix(d).alias("prefix")) for d in depths]))
+    return (rows.select("row", "bytes", tries.alias("t")).select("row", "bytes", "t.*")
+            .join(F.broadcast(entries), ["depth", "prefix"]).select("row", "bytes", "shard", "depth", "shard_bytes"))
+
+
 def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The shard of every row: ``key, n_bytes, shard, depth, shard_bytes``.
 
     ``n_bytes`` is the UTF-8 size of ``text``, 0 if null. No shard exceeds
-    ``limit``, but for a single document larger than that, or copies of one
-    row, which all share a hash. Shards are numbered in hash order; where
-    nothing is too large, there is one. An empty table gives no rows.
+    ``limit``, but for a single document larger than that. Shards are numbered
+    in hash order; where nothing is too large, there is one. Copies of a row
+    that exceed a shard are dealt out by their place in the table. An empty
+    table gives no rows.
     """
-    scratch = Scratch(docs.sparkSession, "shards")
-    sizes = scratch.save(docs.select(
-        F.col(key), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"),
-        F.xxhash64(F.lit("shard"), F.col(key), F.col(text)).alias("hash")), "sizes")
-    directory = shard_directory(sizes, limit)
-    entries = docs.sparkSession.createDataFrame(
-        [(d, p, number, size) for number, (d, p, size) in enumerate(directory)],
-        "depth int, prefix long, shard int, shard_bytes long")
-    depths = sorted({d for d, _, _ in directory})
-    tries = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), _prefix(d).alias("prefix")) for d in depths]))
-    return (sizes.select(key, "bytes", tries.alias("t")).select(key, "bytes", "t.*")
-            .join(entries, ["depth", "prefix"])
-            .select(key, F.col("bytes").alias("n_bytes"), "shard", "depth", "shard_bytes"))
+    return _with_shards(docs.select(key, text), limit, key, text).select(
+        F.col("row")[key].alias(key), F.col("bytes").alias("n_bytes"), "shard", "depth", "shard_bytes")
+
+
+def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, key: str = "doc_id", text: str = "text") -> None:
+    """Write every row of ``docs`` once to the folder ``path``, one sub-folder
+    per shard of :func:`assign_shards`."""
+    (_with_shards(docs, limit, key, text).select("row", "depth", "shard").repartition("shard")
+     .write.partitionBy("depth", "shard").parquet(path))
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str, key: str = "doc_id") -> None:
-    """Write ``docs`` to the folder ``path``, one sub-folder per shard."""
-    (docs.join(shards.select(key, "shard").distinct(), key).repartition("shard")
-     .write.partitionBy("shard").parquet(path))
+def read_shards(spark: SparkSession, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """What the shards in ``path`` hold, in the columns of :func:`assign_shards`."""
+    rows = spark.read.parquet(path).select(
+        F.col("row")[key].alias(key), F.coalesce(F.octet_length(F.col("row")[text]), F.lit(0)).cast("long").alias("n_bytes"),
+        F.col("shard").cast("int").alias("shard"), F.col("depth").cast("int").alias("depth"))
+    sizes = rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
+    return rows.join(F.broadcast(sizes), "shard").select(key, "n_bytes", "shard", "depth", "shard_bytes")

@@ -179,9 +179,15 @@ def test_shards_fit_the_limit(documents, limit):
 
 def test_written_shards_hold_all_rows(spark, odd):
     path = Scratch(spark, "test").path("shards")
-    docs = odd.dropDuplicates(["doc_id"])
-    sharding.write_shards(docs, sharding.assign_shards(docs, 1000), path)
-    assert spark.read.parquet(path).count() == docs.count()
+    more = [(None, "no id", "en", "a", 1, 1, "x"), (3, "another text", "en", "a", 1, 1, "x")]
+    more += [(77, "copied " * 20, "en", "b", 1, 1, "x")] * 200  # one row makes up most of the table
+    docs = odd.unionByName(spark.createDataFrame(more, SCHEMA))
+    sharding.write_shards(docs, path, 1000)
+    assert Counter(map(tuple, spark.read.parquet(path).select("row.*").collect())) == Counter(map(tuple, docs.collect()))
+    shards = defaultdict(list)
+    for r in sharding.read_shards(spark, path).collect():
+        shards[r.shard, r.shard_bytes].append(r.n_bytes)
+    assert all(sum(own) == size and (size <= 1000 or len([n for n in own if n]) == 1) for (_, size), own in shards.items())
 
 
 def test_archives_round_trip(spark):
