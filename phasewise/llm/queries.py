@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phasewise.llm import embeddings, jaccard, mixing, packing, quality, repeats, sharding, templates, token_files, warc
+from phasewise.llm import (embeddings, jaccard, mixing, packing, quality, repeats, sharding, templates, token_counts,
+                           token_files, warc)
 from phasewise.llm.shared import Scratch
 
 
@@ -69,3 +70,8 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What ``documents`` keep once passages of earlier ones are removed."""
     return repeats.remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every one of ``documents``, and which exceed a context of 512."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"))
