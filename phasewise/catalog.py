@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from phasewise.operators import filters
 from phasewise.operators.explode import job_duration_rows as _job_rows
 from phasewise.operators.explode import pattern_duration_rows as _pattern_rows
-from phasewise.plans import attribution, durations, reports, scheduler, timeline
+from phasewise.plans import attribution, deliveries, durations, load, reports, scheduler, sequences, timeline
 from phasewise.session import fresh_path, output_dir
 from phasewise.sinks import text as sinks
 from phasewise.sources import tables, trace_text
@@ -252,6 +252,14 @@ def phase_consistency_audit(spark, tables_dir):
     return timeline.phase_consistency_audit(_phases(spark, tables_dir))
 
 
+def hourly_trace_load(spark, tables_dir):
+    return load.hourly_trace_load(_phases(spark, tables_dir))
+
+
+def pattern_transition_counts(spark, tables_dir):
+    return sequences.pattern_transition_counts(_phases(spark, tables_dir))
+
+
 # ---- scheduler records ------------------------------------------------------------
 
 def latest_job_records(spark, tables_dir):
@@ -265,6 +273,10 @@ def user_io_time(spark, tables_dir):
     return scheduler.user_io_time(_phases(spark, tables_dir), tables.read_job_records(spark, tables_dir))
 
 
+def job_run_io_time(spark, tables_dir):
+    return load.job_run_io_time(_phases(spark, tables_dir), tables.read_job_records(spark, tables_dir))
+
+
 # ---- trace text ---------------------------------------------------------------------
 
 def drop_header_lines(spark, tables_dir):
@@ -277,6 +289,13 @@ def ingest_trace_lines(spark, tables_dir):
     return reports.ingest(spark, tables.read_trace_lines(spark, tables_dir), run)
 
 
+def redelivery_changes(spark, tables_dir):
+    """What each further delivery of a file changes; all deliveries are parsed once into a table."""
+    run = _run(spark, "redelivery_changes")
+    trace_text.ingest_trace_text(tables.read_trace_lines(spark, tables_dir), run.lines)
+    return deliveries.redelivery_changes(trace_text.read_all_lines(spark, run.lines))
+
+
 def read_phase_text_strict(spark, tables_dir):
     return trace_text.strict_phases(tables.read_trace_lines(spark, tables_dir))
 
