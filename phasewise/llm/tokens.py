@@ -9,13 +9,14 @@ from array import array
 import numpy as np
 
 #: Pieces that one Python worker remembers; about 200 bytes each.
-REMEMBERED = 1_200_000
+REMEMBERED = 500_000
 
 #: What lower() treats by context, or what could become a special token by it.
 _OWN_CASE = ("\u03a3", "\u0130", "<|")
 
 #: A comma or full stop after another symbol, with which it may form one token.
-_SYMBOLS_BEFORE_STOP = re.compile(r"[.,](?<=[^\w\s][.,]|_[.,]) ")
+#: Separators such as \x1c are white space to Python, but symbols to tokenizers.
+_SYMBOLS_BEFORE_STOP = re.compile(r"[.,](?<=[^\w\s][.,]|[_\x1c-\x1f][.,]) ")
 
 #: A word and symbols after it, which are never one token.
 _WORD_AND_SYMBOLS = re.compile(r"([^\W\d_]+)([#*$%&!?;:.,]+)")

@@ -127,6 +127,18 @@ def test_packed_pieces_cover_every_id_once(table, request):
         assert filled == 4096 or filled & (filled - 1) == 0  # no padding
 
 
+def test_encoder_gives_the_ids_of_the_library():
+    """Separators are white space to Python only, so a stop after one may belong to it."""
+    import random
+
+    own = encoder(tokenizer_file())
+    rnd = random.Random(1)
+    parts = ["word", "Word,", "a.", "\x1c", "\x1c,", "\x1f.", "\x85,", "\u2028.", " ", " ", "\n", "_,", "!.", "…,", "12", "é."]
+    for _ in range(3000):
+        text = "".join(rnd.choice(parts) for _ in range(rnd.randrange(12)))
+        assert own.encode(text) == own._encode([text])[0], repr(text)
+
+
 def test_packer_takes_the_level_with_the_least_squares():
     packer, draw = packing.LevelPacker(16), np.random.default_rng(3)
     for length in draw.integers(1, 16, 400):
