@@ -19,6 +19,7 @@ from phasewise.operators.explode import pattern_duration_rows as _pattern_rows
 from phasewise.plans import attribution, deliveries, durations, load, reports, scheduler, sequences, timeline
 from phasewise.session import fresh_path, output_dir
 from phasewise.sinks import text as sinks
+from phasewise.sinks.published import read_reports
 from phasewise.sources import tables, trace_text
 
 # Ranks looked up by the value-at-rank job: the smallest, a few orders of
@@ -345,6 +346,16 @@ def trace_report_suite(spark, tables_dir):
                                       _run(spark, "trace_report_suite"))
 
 
+def published_trace_reports(spark, tables_dir):
+    """Every report under its lasting name: published from each file's earliest
+    delivery, then from its latest. Returns the lines that a reader finds."""
+    run = _run(spark, "published_trace_reports")
+    trace_text.ingest_trace_text(tables.read_trace_lines(spark, tables_dir), run.lines)
+    for earliest in (True, False):
+        reports.publish_trace_reports(trace_text.read_ingested_phases(spark, run.lines, earliest), run.out("reports"))
+    return read_reports(spark, run.out("reports"))
+
+
 # ---- writers over phase-table results --------------------------------------------------
 
 def format_distribution_lines(spark, tables_dir):

@@ -11,15 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from phasewise.functions.numbers import java_double_string
 from phasewise.functions.tokens import first_token, validate_wanted
 from phasewise.operators import filters
 from phasewise.operators.distribution import distribution
 from phasewise.plans import attribution, durations, timeline
+from phasewise.session import fresh_path
 from phasewise.sinks import text as sinks
+from phasewise.sinks.published import publish_reports
 from phasewise.sources.trace_text import ingest_trace_text, read_ingested_phases
 
 
@@ -138,12 +142,12 @@ def pattern_share_report(spark: SparkSession, lines: DataFrame, run: RunFolders,
 def pattern_time_range_report(spark: SparkSession, lines: DataFrame, run: RunFolders,
                               wanted: Sequence[str] = timeline.DEFAULT_WANTED_PATTERNS) -> DataFrame:
     """Phases holding all wanted patterns, written as ``start;end;patterns`` lines
-    to a new folder (failing if it exists)."""
+    to a new folder for each run."""
     wanted = validate_wanted(wanted, "wanted patterns")
     phases = ingest(spark, lines, run)
     found = _materialise(spark, timeline.time_ranges_with_patterns(phases, wanted, keep=("trace_file", "line_no")),
                          run.out("time_ranges_table"))
-    sinks.write_time_ranges(found, run.out("time_ranges"))
+    sinks.write_time_ranges(found, fresh_path(run.root, "time_ranges"))
     return found.select("trace_file", "line_no", "start_time", "end_time", "patterns")
 
 
@@ -200,9 +204,70 @@ def trace_report_suite(spark: SparkSession, lines: DataFrame, run: RunFolders, b
         keep(f"top_{scope}_pattern_total", lines_df)
 
     found = timeline.time_ranges_with_patterns(phases, wanted, keep=())
-    sinks.write_time_ranges(found, run.out("time_ranges"))
+    sinks.write_time_ranges(found, fresh_path(run.root, "time_ranges"))
 
     result = outputs[0]
     for part in outputs[1:]:
         result = result.unionByName(part)
     return _materialise(spark, result, run.out("suite_lines"))
+
+
+#: Columns of the published lists; every other report is a profile.
+LIST_COLUMNS = {
+    "top_jobs": "job;total", "top_solo_patterns": "pattern;total", "top_overall_patterns": "pattern;total",
+    "solo_pattern_share": "pattern;percent", "overall_pattern_share": "pattern;percent", "total_idle_time": "total_idle",
+}
+
+
+def _profile_lines(phases: DataFrame, job_totals: DataFrame, path: str, bins: int) -> DataFrame:
+    """Every profile in its layouts. All are computed at once, from one pass."""
+    active = F.col("npatterns") != 0
+
+    def value(name: Column, of: str, where: Column) -> Column:
+        return F.when(where, F.struct(name.alias("report"), F.col(of).cast("double").alias("value")))
+
+    values = F.array_compact(F.array(
+        value(F.lit("active"), "duration", active), value(F.lit("idle"), "duration", ~active),
+        value(F.concat(F.lit("solo_"), first_token("patterns")), "duration", F.col("npatterns") == 1),
+        value(F.lit("pattern_count"), "npatterns", active), value(F.lit("job_count"), "njobs", active)))
+    rows = phases.select(F.explode(values).alias("v")).select("v.*").where("report IS NOT NULL") \
+        .unionByName(job_totals.select(F.lit("job_time").alias("report"), F.col("total").alias("value")))
+    profiles = _materialise(phases.sparkSession, distribution(rows, "value", bins, by="report"), path)
+    durations_only = profiles.where(~F.col("report").isin("pattern_count", "job_count", "job_time"))
+    return sinks.distribution_lines_by_key(profiles, "report").unionByName(
+        sinks.distribution_lines_by_key(durations_only.withColumn("report", F.concat(F.lit("comma_"), "report")), "report", sinks.COMMA))
+
+
+def _list_lines(phases: DataFrame, job_totals: DataFrame, path: str, k: int) -> DataFrame:
+    """Every list: its header, then a line per job or pattern."""
+    solo, overall = attribution.solo_pattern_totals(phases), attribution.overall_pattern_totals(phases)
+    share, top, place = attribution.agg.share_of_total, attribution.agg.top_k, F.row_number().over(Window.orderBy("pattern"))
+    lists = {
+        "top_jobs": (attribution.top_jobs_from_totals(job_totals, k), F.col("rank"), "job", "total"),
+        "top_solo_patterns": (top(solo, "pattern", k), F.col("rank"), "pattern", "total"),
+        "top_overall_patterns": (top(overall, "pattern", k), F.col("rank"), "pattern", "total"),
+        "solo_pattern_share": (share(solo), place, "pattern", "percent"),
+        "overall_pattern_share": (share(overall), place, "pattern", "percent"),
+        "total_idle_time": (durations.total_idle_time(phases), F.lit(1), None, "total_idle"),
+    }
+    parts = [df.select(F.lit(name).alias("report"), (nth + 1).cast("int").alias("line_no"),
+                       (F.concat(F.coalesce(key, F.lit("")), F.lit(";")) if key else F.lit("")).alias("key"), F.col(number).alias("value"))
+             for name, (df, nth, key, number) in lists.items()]
+    rows = _materialise(phases.sparkSession, reduce(DataFrame.unionByName, parts), path)
+    header = phases.sparkSession.createDataFrame([(n, 1, c) for n, c in LIST_COLUMNS.items()], "report string, line_no int, text string")
+    return header.unionByName(rows.select("report", "line_no", F.concat("key", F.coalesce(java_double_string("value"), F.lit(""))).alias("text")))
+
+
+def publish_trace_reports(phases: DataFrame, root: str, bins: int = 5, k: int = 10) -> None:
+    """Compute every report of ``phases`` in all layouts and publish them all
+    at once under their lasting names in ``root``.
+
+    Profiles: ``active``, ``idle`` and ``solo_<pattern>`` durations, again with
+    the prefix ``comma_`` in the comma layout, ``pattern_count`` and
+    ``job_count`` of active phases, and ``job_time`` of jobs' totals. Lists:
+    those of :data:`LIST_COLUMNS`. A profile without values gives no report.
+    """
+    work = fresh_path(root, "work")
+    totals = _materialise(phases.sparkSession, attribution.job_time_totals(phases), f"{work}/job_totals")
+    publish_reports(_profile_lines(phases, totals, f"{work}/profiles", bins)
+                    .unionByName(_list_lines(phases, totals, f"{work}/lists", k)), root)

@@ -6,7 +6,7 @@ Profiles render as two lines (header, values) in one of two layouts:
   quadrants;hist T1;...`` then ``min;max;mean;median;q1;q3;lower,count;...``
   (the median comes before the first quartile);
 * comma: the same header fields joined by ``, `` (bucket labels by ``,``) and
-  values joined by ``, `` with `` [lower,count]`` per bucket.
+  values joined by ``,`` with `` [lower,count]`` per bucket.
 
 Doubles print as Java's ``Double.toString`` does; counts as integers.  Each
 report is rendered from its own handful of bucket rows, so gathering a
