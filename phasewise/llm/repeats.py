@@ -13,6 +13,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,11 +22,17 @@ from phasewise.llm.shared import Scratch, byte_slices
 from phasewise.llm.suffixes import common_prefixes, suffix_array
 from phasewise.llm.words import SpanHasher, mix, text_bytes
 
+#: Bytes of text hashed at once; longer texts are hashed in stretches.
+STRETCH_BYTES = 512 << 10
+
+#: Bytes of text that a task settles by itself before its runs are shuffled.
+SETTLED_BYTES = 4 << 20
+
 #: Bytes of text whose anchors are compared in one task call.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
-#: Bytes of text in one suffix array.
-SHARD_BYTES = 2 << 20
+#: Bytes of text in one suffix array. Anchors with more are compared by window.
+SHARD_BYTES = 1 << 20
 
 _RUN = np.dtype([("anchor", "<u8"), ("run", "<u8"), ("key", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 
@@ -33,8 +40,25 @@ _RUN = np.dtype([("anchor", "<u8"), ("run", "<u8"), ("key", "<i8"), ("start", "<
 def anchored_runs(texts: pa.Array, keys: np.ndarray, width: int) -> np.ndarray:
     """The runs of windows of ``width`` bytes with the same anchor: the anchor,
     a hash of the run's text, the text's key, and the first window's start and
-    the last one's, plus one."""
+    the last one's, plus one.
+
+    A single long text is hashed in stretches. A run that they cut in two counts
+    as two, so its windows may be compared later instead of settled as a whole.
+    """
     data, offsets = text_bytes(texts)
+    if len(texts) > 1 or len(data) <= 2 * STRETCH_BYTES:
+        return _runs(data, offsets, keys, width)
+    found = []
+    for start in range(0, len(data) - width + 1, STRETCH_BYTES):
+        part = data[start:start + STRETCH_BYTES + width - 1]
+        runs = _runs(part, np.array([0, len(part)]), keys, width)
+        runs["start"] += start
+        runs["stop"] += start
+        found.append(runs)
+    return np.concatenate(found)
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
     gram = max(1, 2 * width // 5)
     n = len(data) - width + 1
     if n <= 0:
@@ -102,6 +126,19 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[new], ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)]
 
 
+def _equal_windows(parts: DataFrame, width: int) -> DataFrame:
+    """``key, start, stop`` of every window that a smaller key has, for anchors
+    whose parts are too many for one suffix array. Windows meet by their own
+    bytes, after equal ones have been counted where they are."""
+    places = F.transform(F.sequence(F.lit(0), F.length("part") - width), lambda i: F.struct(
+        (F.col("start") + i).cast("int").alias("start"), F.substring("part", i + 1, F.lit(width)).alias("window")))
+    windows = parts.filter(F.length("part") >= width).select("key", F.explode(places).alias("w")).select("key", "w.*")
+    smallest = windows.groupBy("window").agg(F.min("key").alias("smallest"), F.max("key").alias("largest")) \
+        .filter("smallest < largest")
+    return windows.join(smallest, "window").filter("key > smallest").select(
+        "key", "start", (F.col("start") + 1).cast("int").alias("stop"))
+
+
 REMOVED = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
                         T.StructField("n_spans", T.LongType()), T.StructField("kept_sha256", T.StringType()),
                         T.StructField("kept_text", T.StringType())])
@@ -130,16 +167,26 @@ def remove_repeats(docs: DataFrame, width: int = 50, key: str = "doc_id", text:
     usable = source.filter("key is not null and text is not null")
     found_schema = "key long, start int, stop int, anchor long"
 
+    def packed_runs(runs, number):
+        runs, repeated, _ = settle(runs)
+        bucket = (runs["anchor"] % np.uint64(buckets)).astype(np.int64)
+        bucket[repeated] = -1 - number % buckets  # settled already
+        order = np.argsort(bucket, kind="stable")
+        names, starts = np.unique(bucket[order], return_index=True)
+        parts = np.split(runs[order], starts[1:])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(names), pa.array([p.tobytes() for p in parts] if len(names) else [], pa.binary())], names=["bucket", "runs"])
+
     def anchors(batches):
-        for number, batch in enumerate(byte_slices(batches, "text", 4 << 20)):
-            runs, repeated, _ = settle(anchored_runs(batch["text"], batch["key"].to_numpy(), width))
-            bucket = (runs["anchor"] % np.uint64(buckets)).astype(np.int64)
-            bucket[repeated] = -1 - number % buckets  # settled already
-            order = np.argsort(bucket, kind="stable")
-            names, starts = np.unique(bucket[order], return_index=True)
-            parts = np.split(runs[order], starts[1:])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names), pa.array([p.tobytes() for p in parts] if len(names) else [], pa.binary())], names=["bucket", "runs"])
+        held, size, number = [], 0, 0
+        for batch in byte_slices(batches, "text", STRETCH_BYTES):
+            held.append(anchored_runs(batch["text"], batch["key"].to_numpy(), width))
+            size += pc.sum(pc.binary_length(batch["text"])).as_py()
+            if size >= SETTLED_BYTES:
+                yield packed_runs(np.concatenate(held), number)
+                held, size, number = [], 0, number + 1
+        if held:
+            yield packed_runs(np.concatenate(held), number)
 
     def found(runs: np.ndarray, is_open: np.ndarray) -> pa.Table:
         anchor = pa.array(runs["anchor"].view(np.int64) if runs["anchor"].flags.c_contiguous
@@ -177,6 +224,8 @@ def remove_repeats(docs: DataFrame, width: int = 50, key: str = "doc_id", text:
 
     parts = scratch.save(usable.join(requests, F.col("key") == F.col("k")).select("key", "text", "runs")
                          .mapInArrow(cut, "key long, start int, anchor long, part binary"), "parts")
+    hot = scratch.save(parts.groupBy("anchor").agg(F.sum(F.length("part")).alias("size")).filter(F.col("size") > SHARD_BYTES)
+                       .select("anchor"), "hot")
     shards = 1 + (parts.agg(F.sum(F.length("part"))).first()[0] or 0) // SHARD_BYTES
 
     def match(group: pa.Table) -> pa.Table:
@@ -192,8 +241,14 @@ def remove_repeats(docs: DataFrame, width: int = 50, key: str = "doc_id", text:
         return pa.table({"key": keys[which], "start": (starts[which] + at[first]).astype(np.int32),
                          "stop": (starts[which] + at[last] + 1).astype(np.int32)})
 
+    by_window = []
+    if not hot.isEmpty():
+        by_window = [_equal_windows(parts.join(hot, "anchor", "left_semi"), width)]
+        parts = parts.join(hot, "anchor", "left_anti")
     matched = parts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
         match, "key long, start int, stop int")
+    for more in by_window:
+        matched = matched.unionByName(more)
     removed = (spans.filter("anchor is null").select("key", "start", "stop").unionByName(matched)
                .groupBy(F.col("key").alias("k")).agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
 

@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from phasewise.session import checkpoint_dir
 
 
+#: Removes a query's shuffle files as soon as it ends, not when the driver next collects garbage.
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Tables of one run, written as Parquet below ``spark.checkpoint.dir``.
 
     A written table cuts the lineage: a lost executor costs the tasks it ran,
-    not the stages before. ``drop`` removes a table of this run again.
+    not the stages before. Once it is written, the shuffle files it was made of
+    have no use and go. ``drop`` removes a table of this run again.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -29,7 +34,12 @@ class Scratch:
         return f"{self.root}/{name}"
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(self.path(name))
+        before = self.spark.conf.get(_CLEAN_SHUFFLES, "false")
+        self.spark.conf.set(_CLEAN_SHUFFLES, "true")
+        try:
+            df.write.parquet(self.path(name))
+        finally:
+            self.spark.conf.set(_CLEAN_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def drop(self, *names: str) -> None:
@@ -41,7 +51,7 @@ class Scratch:
 
 
 def byte_slices(batches: Iterator[pa.RecordBatch], column: str,
-                max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 512 << 10) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in runs whose ``column`` holds about
     ``max_bytes``; a longer text makes a run of its own."""
     for batch in batches:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from phasewise.llm import repeats, suffixes
@@ -67,6 +68,26 @@ def test_matches_brute_force(spark, partitions):
     assert sorted(map(tuple, got)) == brute_force(rows)
 
 
+@pytest.mark.parametrize("size", [60, 3000])
+def test_anchors_with_many_parts_are_compared_by_window(spark, monkeypatch, size):
+    """A passage that very many documents share fills no single suffix array."""
+    monkeypatch.setattr(repeats, "SHARD_BYTES", size)
+    passage = "a passage that very many of the documents have in common, word for word. "
+    rows = drawn_rows() + [(1000 + i, f"{i * 7919} before {passage * 2} after {i * 104729}") for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    got = repeats.remove_repeats(table).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
+    assert sorted(map(tuple, got)) == brute_force(rows)
+
+
+def test_long_texts_are_hashed_in_stretches(monkeypatch):
+    text = pa.array(["".join(map(chr, np.random.default_rng(1).integers(97, 100, 3000)))])
+    whole = repeats.anchored_runs(text, np.array([7]), 50)
+    monkeypatch.setattr(repeats, "STRETCH_BYTES", 100)
+    cut = repeats.anchored_runs(text, np.array([7]), 50)
+    anchors = [[(int(r["anchor"]), i) for r in runs for i in range(r["start"], r["stop"])] for runs in (whole, cut)]
+    assert len(cut) > len(whole) and anchors[0] == anchors[1] and len(anchors[0]) == 2951
+
+
 def test_small_table(spark):
     docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet")
     got = repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
