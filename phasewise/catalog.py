@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from phasewise.operators import filters
 from phasewise.operators.explode import job_duration_rows as _job_rows
 from phasewise.operators.explode import pattern_duration_rows as _pattern_rows
-from phasewise.plans import (associations, attribution, deliveries, durations, load, reports, scheduler, sequences,
-                             timeline)
+from phasewise.plans import (associations, attribution, clusters, deliveries, durations, load, reports, scheduler,
+                             sequences, timeline)
 from phasewise.session import fresh_path, output_dir
 from phasewise.sinks import text as sinks
 from phasewise.sinks.published import read_reports
@@ -262,6 +262,10 @@ def pattern_transition_counts(spark, tables_dir):
     return sequences.pattern_transition_counts(_phases(spark, tables_dir))
 
 
+def job_io_clusters(spark, tables_dir):
+    return clusters.job_io_clusters(_phases(spark, tables_dir))
+
+
 def pattern_association_rules(spark, tables_dir):
     return associations.pattern_association_rules(_phases(spark, tables_dir))
 
