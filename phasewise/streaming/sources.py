@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phasewise.schema import PHASES, TRACE_LINES
+from phasewise.schema import JOB_RECORDS, PHASES, TRACE_LINES
 
 
 def phase_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -20,3 +20,9 @@ def trace_line_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     """Delivered trace lines arriving as Parquet files in ``landing``."""
     return (spark.readStream.schema(TRACE_LINES).option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing))
+
+
+def job_record_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Scheduler records arriving as Parquet files in ``landing``."""
+    return (spark.readStream.schema(JOB_RECORDS).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(landing))
