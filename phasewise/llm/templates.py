@@ -1,15 +1,18 @@
 """Main text of web pages by templates deduced from the pages of each host.
 
-A host's template is what most of its pages have in common: an article element
-that holds most of their text, or else the blocks whose text recurs from page to
-page. What the template leaves open is the article.
+Elements and blocks of text that occur equally often on every page of a host
+form a class. Classes found on most pages are the host's template: their text is
+the site's, and so is the frame around each article. What the template leaves
+open is the article.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from phasewise.llm.shared import Scratch
 
 #: Elements that are never part of an article.
-OUTSIDE = frozenset("nav footer aside form button select textarea noscript template iframe svg dialog menu head".split())
+OUTSIDE = frozenset("nav footer aside button select textarea noscript template iframe svg dialog menu head".split())
 
 #: Words in a class, id or role that name what is never part of an article.
 OUTSIDE_NAMES = frozenset(
@@ -26,6 +29,12 @@ OUTSIDE_NAMES = frozenset(
     "consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter "
     "notice notices popup promo related share sidebar social sponsor sponsored subscribe".split())
 
+#: Words that may stand beside them in a name, as in ``comment-list``. Any other
+#: word gives the name another meaning, as in ``has-sidebar`` or ``share-price``.
+BESIDE_NAMES = frozenset(
+    "area articles bar block bottom box buttons container form global inner item items left link links list main "
+    "outer panel posts primary reply right secondary section signup site slot thread top widget wrap wrapper".split())
+
 #: Elements inside a line of text; any other ends a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q s samp small span "
@@ -34,8 +43,8 @@ INLINE = frozenset(
 #: Elements whose own text is the site's or the page's as a whole.
 BLOCKS = frozenset("div section body td center ul ol dl".split())
 
-#: Different pages a host needs before text they share counts as the site's.
-FEWEST_PAGES = 3
+#: Elements that end where the next of their kind begins.
+UNCLOSED = frozenset("p li tr td th dt dd option".split())
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLES = frozenset(("article", "main"))
@@ -49,18 +58,61 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNO
 _LETTERS = re.compile(r"[a-z]+")
 
 
-def pieces(page: str):
-    """Text pieces of a page in order, each with the open elements around it
-    and whether a new block starts there: ``(elements, new_block, text)``.
-
-    An element is ``(token, outside)``. ``outside`` tells that it or one around
-    it is no part of an article. A closing tag also closes what was left open
-    inside; one without an opening tag closes nothing.
+class Element:
+    """An element of a page, with the one around it."""
+
+    __slots__ = ("tag", "token", "parent", "in_article", "never", "named", "holds", "outside")
+
+    def __init__(self, tag: str, attributes: str, parent: Element | None):
+        names = " ".join(n.strip("\"'") for n in _NAMES.findall(attributes)).lower() if attributes else ""
+        self.tag, self.parent = tag, parent
+        self.token = f"{tag}.{'.'.join(sorted(set(_LETTERS.findall(names))))}" if names else tag
+        within = parent is not None and parent.in_article
+        self.in_article = within or tag in ARTICLES
+        frame = tag in ARTICLES or tag in ("html", "body")
+        self.never = not frame and (tag in OUTSIDE or tag == "header" and not within
+                                    or bool(attributes) and bool(_HIDDEN.search(attributes)))
+        self.named = not frame and (tag == "form" or any(names_outside(n, within) for n in names.split()))
+        self.holds = 0  # outermost articles inside, and for a form the headings of pages
+        self.outside = False
+
+    def around(self):
+        """This element and those around it, innermost first."""
+        element = self
+        while element is not None:
+            yield element
+            element = element.parent
+
+
+@functools.lru_cache(1 << 14)
+def names_outside(name: str, in_article: bool) -> bool:
+    """Whether a class, id or role names what is no part of an article: all its
+    words must say so. The header of an article is part of it."""
+    words = set(_LETTERS.findall(name))
+    return not OUTSIDE_NAMES.isdisjoint(words - {"header"} if in_article else words) and words <= OUTSIDE_NAMES | BESIDE_NAMES
+
+
+def parse(page: str) -> tuple[list[Element], list[tuple[Element | None, bool, str]]]:
+    """A page's elements, and its text pieces in order, each with the innermost
+    element around it and whether a new block starts there.
+
+    A closing tag also closes what was left open inside; one without an opening
+    tag closes nothing. An element is ``outside`` if it or one around it is no
+    part of an article. Its name does not make it so if it holds the page's only
+    article, nor is a form outside that holds an article or a page's heading.
     """
-    open_, at, new_block = [], 0, True
+    elements, found, open_, at, new_block = [], [], None, 0, True
+    counts: Counter[str] = Counter()
+
+    def close(upto: Element) -> Element | None:
+        for element in open_.around():
+            counts[element.tag] -= 1
+            if element is upto:
+                return element.parent
+
     for m in _MARKUP.finditer(page):
         if m.start() > at:
-            yield open_, new_block, page[at:m.start()]
+            found.append((open_, new_block, page[at:m.start()]))
             new_block = False
         at = m.end()
         tag = (m["tag"] or "").lower()
@@ -69,78 +121,96 @@ def pieces(page: str):
             continue
         new_block |= tag not in INLINE
         if m["close"]:
-            for k in range(len(open_) - 1, -1, -1):
-                if open_[k][0].partition(".")[0] == tag:
-                    open_ = open_[:k]
-                    break
+            if counts[tag]:
+                open_ = close(next(e for e in open_.around() if e.tag == tag))
         elif tag not in VOID:
-            attributes = m["attributes"]
-            names = " ".join(_NAMES.findall(attributes)).lower() if attributes else ""
-            outside = bool(open_ and open_[-1][1])
-            if tag not in ARTICLES and tag not in ("html", "body"):
-                in_article = any(t.partition(".")[0] in ARTICLES for t, _ in open_)
-                outside |= tag in OUTSIDE or tag == "header" and not in_article
-                outside |= bool(attributes) and (not OUTSIDE_NAMES.isdisjoint(_LETTERS.findall(names))
-                                                 or bool(_HIDDEN.search(attributes)))
-            token = f"{tag}.{'.'.join(sorted(set(_LETTERS.findall(names))))}" if names else tag
-            open_ = [*open_, (token, outside)]
+            if tag not in INLINE and open_ is not None:
+                block = next((e for e in open_.around() if e.tag not in INLINE), None)
+                if block is not None and (block.tag == "p" or block.tag == tag and tag in UNCLOSED):
+                    open_ = close(block)
+            open_ = Element(tag, m["attributes"], open_)
+            counts[tag] += 1
+            elements.append(open_)
     if at < len(page):
-        yield open_, new_block, page[at:]
+        found.append((open_, new_block, page[at:]))
+
+    articles = [e for e in elements if e.tag in ARTICLES and not (e.parent and e.parent.in_article)]
+    for element in articles + [e for e in elements if e.tag == "h1"]:
+        for around in element.around():
+            around.holds += element.tag != "h1" or around.tag == "form"
+    for e in elements:  # those around come first
+        frame = e.holds > 0 and (e.tag == "form" or len(articles) == 1)
+        e.outside = e.never or e.named and not frame or e.parent is not None and e.parent.outside
+    return elements, found
 
 
-def _in_article(elements: list) -> bool:
-    return any(t.partition(".")[0] in ARTICLES for t, _ in elements)
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
+
+
+_token_hash = functools.lru_cache(1 << 14)(_hash)
 
 
 def block_texts(found: list[tuple]) -> tuple[list[int], list[int]]:
-    """For each of a page's ``pieces``, the number of the innermost block around
+    """For each of a page's text pieces, the number of the innermost block around
     it; and for each block a hash of its own text outside of article elements, 0
     if that is blank."""
     numbers, owner, texts = {}, [], []
-    for elements, new_block, text in found:
-        element = next((e for e in reversed(elements) if e[0].partition(".")[0] in BLOCKS), None)
-        number = numbers.setdefault(id(element), len(texts))  # the pieces keep their elements alive
+    for element, new_block, text in found:
+        block = next((e for e in element.around() if e.tag in BLOCKS), None) if element else None
+        number = numbers.setdefault(id(block), len(texts))  # the pieces keep their elements alive
         if number == len(texts):
             texts.append([])
         owner.append(number)
-        if not (elements and elements[-1][1] or _in_article(elements)):
+        if not (element and (element.outside or element.in_article)):
             texts[number].append(" " * new_block + text)
     plain = (" ".join(html.unescape("".join(t)).split()) for t in texts)
-    return owner, [int.from_bytes(hashlib.blake2b(t.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
-                   if t else 0 for t in plain]
+    return owner, [_hash("text " + t) if t else 0 for t in plain]
+
 
+def page_tokens(page: str) -> list[tuple[int, str | None, bool, int, int, int]]:
+    """A page's tokens as ``(token, article, is_text, n, depth, size)``.
 
-def page_tokens(page: str) -> list[tuple[str | None, int, int, int, int]]:
-    """What may belong to the template, as ``(element, block, n, depth, size)``:
-    article elements, how often they hold text, their depth and characters;
-    hashes of the blocks outside of them; and, with neither, the whole page."""
-    parts, found, last, total = list(pieces(page)), {}, [], 0
-    for elements, _, text in parts:
+    They are its elements by tag and names, its blocks by their text, and 0 for
+    the page as a whole. ``n`` is how often each occurs; ``article`` names
+    article elements, with their depth among such and the characters inside.
+    """
+    elements, found = parse(page)
+    sizes: Counter[Element] = Counter()
+    total = 0
+    for element, _, text in found:
         size = len(text.strip())
-        if size and not (elements and elements[-1][1]):
+        if size and not (element and element.outside):
             total += size
-            for depth, element in enumerate(elements):
-                if element[0].partition(".")[0] in ARTICLES:
-                    own = found.setdefault(element[0], [0, 0, 0])
-                    own[0] += not (depth < len(last) and last[depth] is element)
-                    own[1], own[2] = max(own[1], depth), own[2] + size
-            last = elements
-    blocks = set(block_texts(parts)[1]) - {0}
-    return [(None, 0, 1, 0, total), *((t, 0, *own) for t, own in found.items()), *((None, b, 1, 0, 0) for b in blocks)]
+            if element and element.in_article:
+                for around in element.around():
+                    if around.tag in ARTICLES:
+                        sizes[around] += size
+    articles: dict[str, list[int]] = {}
+    for element, size in sizes.items():
+        own = articles.setdefault(element.token, [0, 0, 0])
+        depth = sum(e.tag in ARTICLES for e in element.around())
+        own[0], own[1], own[2] = own[0] + 1, max(own[1], depth), own[2] + size
+    frame = Counter(e.token for e in elements if not e.outside and not e.in_article)
+    texts = Counter(block_texts(found)[1])
+    return [(0, None, False, 1, 0, total),
+            *((_token_hash("article " + t), t, False, *own) for t, own in articles.items()),
+            *((_token_hash(t), None, False, n, 0, 0) for t, n in frame.items()),
+            *((t, None, True, n, 0, 0) for t, n in texts.items() if t)]
 
 
 def main_text(page: str, slot: str | None, site: frozenset[int] = frozenset()) -> str:
     """The text in the article element ``slot``, or in any article element of a
     page without it. Where the host has no slot, all text that may be an
     article's, but for blocks whose hashes are in ``site``."""
-    found = list(pieces(page))
+    found = parse(page)[1]
     owner, hashes = block_texts(found) if site else ([0] * len(found), [0])
     blocks: dict[str, list[str]] = {"slot": [], "article": [], "left": [], "any": []}
-    for (elements, new_block, text), block in zip(found, owner, strict=True):
-        if elements and elements[-1][1]:
+    for (element, new_block, text), block in zip(found, owner, strict=True):
+        if element and element.outside:
             text, new_block = "", True  # what is left out still parts the blocks
-        in_article = _in_article(elements)
-        for name, inside in (("slot", slot is not None and any(t == slot for t, _ in elements)),
+        in_article = element is not None and element.in_article
+        for name, inside in (("slot", slot is not None and in_article and any(e.token == slot for e in element.around())),
                              ("article", slot is not None and in_article),
                              ("left", in_article or hashes[block] not in site), ("any", True)):
             if inside:
@@ -153,16 +223,21 @@ def main_text(page: str, slot: str | None, site: frozenset[int] = frozenset()) -
 
 def host_templates(pages: DataFrame, share: float = 0.5, main_share: float = 0.8) -> DataFrame:
     """``(host, slot, site)``: the element that holds each host's articles, if
-    it has one, and hashes of the blocks that belong to the site.
-
-    ``pages`` has ``host``, ``page`` (equal for equal pages) and ``html``. The
-    slot is the innermost article element found on at least ``share`` of the
-    pages, once a page, with ``main_share`` of all text. The site's blocks have
-    the same text on at least ``share`` of its different pages. A host's pages
-    are never gathered.
+    it has one, and hashes of the blocks of text that belong to the site.
+
+    ``pages`` has ``host``, ``page`` (equal for equal pages) and ``html``.
+    Tokens that occur equally often on each of the host's different pages form
+    a class; it is valid if it has two tokens or more and is found on more than
+    ``share`` of these pages, and on two at least. The text of valid classes is
+    the site's. The slot is the innermost article element that occurs once a
+    page on more than ``share`` of them, with ``main_share`` of all text.
+
+    Occurrences are compared by a hash that is summed up page by page, so a
+    host's pages are never gathered. Its template has at most ``1 / share``
+    times the tokens of an average page.
     """
-    names = ["host", "page", "element", "block", "n", "depth", "size"]
-    types = [pa.string(), pa.int64(), pa.string(), *[pa.int64()] * 4]
+    names = ["host", "page", "token", "article", "is_text", "n", "depth", "size"]
+    types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), *[pa.int64()] * 3]
 
     def count(batches):
         for batch in batches:
@@ -172,19 +247,22 @@ def host_templates(pages: DataFrame, share: float = 0.5, main_share: float = 0.8
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names=names)
 
     tokens = pages.select("host", "page", "html").mapInArrow(
-        count, "host string, page long, element string, block long, n long, depth long, size long")
-    once = tokens.groupBy("host", "element", "block", "page").agg(
-        F.max("n").alias("n"), F.max("depth").alias("depth"), F.max("size").alias("size"))
-    found = once.groupBy("host", "element", "block").agg(
-        F.count("*").alias("pages"), F.max("n").alias("most"), F.avg("depth").alias("depth"), F.sum("size").alias("size"))
-    found = Scratch(pages.sparkSession, "templates").save(found.filter((F.col("block") == 0) | (F.col("pages") >= FEWEST_PAGES)), "found")
-    whole = F.col("element").isNull() & (F.col("block") == 0)
+        count, "host string, page long, token long, article string, is_text boolean, n long, depth long, size long")
+    key = ["host", "token", "article", "is_text"]
+    once = tokens.groupBy(*key, "page").agg(F.max("n").alias("n"), F.max("depth").alias("depth"), F.max("size").alias("size"))
+    found = once.groupBy(*key).agg(
+        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("occurrences"), F.max("n").alias("most"),
+        F.avg("depth").alias("depth"), F.sum("size").alias("size"))
+    whole = F.col("token") == 0
+    found = Scratch(pages.sparkSession, "templates").save(
+        found.filter(whole | F.col("article").isNotNull() | (F.col("pages") > 1)), "found")
     hosts = found.filter(whole).select(F.col("host").alias("h"), F.col("pages").alias("of"), F.col("size").alias("all"))
-    template = found.filter(~whole).join(hosts, F.col("host") == F.col("h")).filter(F.col("pages") >= share * F.col("of"))
-    is_slot = F.col("element").isNotNull() & (F.col("most") == 1) & (F.col("size") >= main_share * F.col("all"))
-    return template.groupBy("host").agg(
-        F.max_by("element", F.when(is_slot, F.struct("depth", "size", "element"))).alias("slot"),
-        F.collect_list(F.when(F.col("block") != 0, F.col("block"))).alias("site"))
+    common = found.filter(~whole).join(hosts, F.col("host") == F.col("h")).filter(F.col("pages") > share * F.col("of"))
+    is_slot = F.col("article").isNotNull() & (F.col("most") == 1) & (F.col("size") >= main_share * F.col("all"))
+    classes = common.groupBy("host", "occurrences").agg(
+        F.max(F.when(is_slot, F.struct("depth", "size", "article"))).alias("slot"),
+        F.when((F.count("*") > 1) & (F.max("pages") > 1), F.collect_list(F.when(F.col("is_text"), F.col("token")))).alias("site"))
+    return classes.groupBy("host").agg(F.max("slot").getField("article").alias("slot"), F.flatten(F.collect_list("site")).alias("site"))
 
 
 def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", markup: str = "html") -> DataFrame:
@@ -193,9 +271,11 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", m
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
     styles and comments are left out; character references are decoded, and
     white space between words is one space. A null or empty page has an empty
-    text. Where a host has no article element, all text stays that does not
-    recur on most of its pages. Pages without a host, or with a null URL, share
-    one template.
+    text. Where a host has no article element, all text stays that is not in its
+    template; a host with one page has none, and what both pages of a host with
+    two have in common counts as the site's. If all of a page is in the template,
+    all its text stays. Pages without a host, or with a null URL, share one
+    template.
     Repeated rows each give a row; an empty table gives none.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
