@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from phasewise.operators import filters
 from phasewise.operators.explode import job_duration_rows as _job_rows
 from phasewise.operators.explode import pattern_duration_rows as _pattern_rows
-from phasewise.plans import (associations, attribution, clusters, deliveries, durations, load, reports, scheduler,
-                             sequences, timeline)
+from phasewise.plans import (associations, attribution, billing, clusters, comparisons, deliveries, durations, load,
+                             reports, scheduler, sequences, timeline, whole_system)
 from phasewise.session import fresh_path, output_dir
 from phasewise.sinks import text as sinks
 from phasewise.sinks.published import read_reports
@@ -262,6 +262,18 @@ def pattern_transition_counts(spark, tables_dir):
     return sequences.pattern_transition_counts(_phases(spark, tables_dir))
 
 
+def file_system_phases(spark, tables_dir):
+    return whole_system.file_system_phases(_phases(spark, tables_dir))
+
+
+def slow_phases(spark, tables_dir):
+    return comparisons.slow_phases(_phases(spark, tables_dir))
+
+
+def job_slowdown(spark, tables_dir):
+    return comparisons.job_slowdown(_phases(spark, tables_dir))
+
+
 def job_io_clusters(spark, tables_dir):
     return clusters.job_io_clusters(_phases(spark, tables_dir))
 
@@ -283,6 +295,10 @@ def user_io_time(spark, tables_dir):
     return scheduler.user_io_time(_phases(spark, tables_dir), tables.read_job_records(spark, tables_dir))
 
 
+def project_io_bill(spark, tables_dir):
+    return billing.project_io_bill(_phases(spark, tables_dir), tables.read_job_records(spark, tables_dir))
+
+
 def job_run_io_time(spark, tables_dir):
     return load.job_run_io_time(_phases(spark, tables_dir), tables.read_job_records(spark, tables_dir))
 

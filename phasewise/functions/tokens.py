@@ -20,6 +20,11 @@ def list_tokens(list_col: str, count_col: str) -> Column:
         .otherwise(F.array().cast("array<string>"))
 
 
+def token_set(list_col: str) -> Column:
+    """The distinct tokens of a list in ascending order, nulls left out; null for a null list."""
+    return F.array_sort(F.array_distinct(F.filter(F.col(list_col), lambda t: t.isNotNull())))
+
+
 def split_tokens(text: Column) -> Column:
     """Split a comma-separated field into tokens, dropping every empty token."""
     return F.array_remove(F.split(text, ",", -1), "")
