@@ -37,10 +37,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Writes ``documents`` to shards, none above the byte limit, and lists what they hold."""
-    docs, path = _table(spark, folder, "documents"), Scratch(spark, "shards").path("files")
-    if docs.isEmpty():
-        return sharding.assign_shards(docs)
-    sharding.write_shards(docs, path)
+    path = Scratch(spark, "shards").path("files")
+    sharding.write_shards(_table(spark, folder, "documents"), path)
     return sharding.read_shards(spark, path)
 
 
