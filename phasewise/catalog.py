@@ -262,6 +262,10 @@ def pattern_transition_counts(spark, tables_dir):
     return sequences.pattern_transition_counts(_phases(spark, tables_dir))
 
 
+def maintenance_windows(spark, tables_dir):
+    return load.maintenance_windows(_phases(spark, tables_dir))
+
+
 def file_system_phases(spark, tables_dir):
     return whole_system.file_system_phases(_phases(spark, tables_dir))
 

@@ -1,15 +1,15 @@
-"""Slow phases, slowdown by job, the bill of projects and the phases of the whole
-file system against brute force. All rows are made up."""
+"""Slow phases, slowdown by job, the bill of projects, the phases of the whole file
+system and quiet windows against brute force. All rows are made up."""
 
 from __future__ import annotations
 
 import random
 from collections import defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from phasewise.plans import billing, comparisons, whole_system
+from phasewise.plans import billing, comparisons, load, whole_system
 from phasewise.schema import JOB_RECORDS, PHASES
 from tests.conftest import assert_same_rows
 
@@ -107,7 +107,26 @@ def test_file_system_phases(spark, rows, chunk):
     assert_same_rows(got.collect(), [(s, e, float(e - s), p, len(p)) for s, e, p in want])
 
 
+@pytest.mark.parametrize("length, n", [(10, 40), (37, 12), (2000, 5)])
+def test_maintenance_windows(spark, rows, length, n):
+    midnight = 20_000 * 86_400_000
+    rows = [(r[0], r[1] + midnight - 150, r[2] + midnight - 150, *r[3:]) for r in rows[:n]]  # on both sides of midnight
+    used = [r for r in rows if r[5] and r[2] > r[1]]
+    busy = {(r[0], t) for r in used for t in range(r[1], r[2])}
+    best = {}
+    for start in range(min(r[1] for r in used), max(r[2] for r in used) - length + 1):
+        own = sum(start <= t < start + length for _, t in busy)
+        day = start // 86_400_000
+        if day not in best or own < best[day][1]:
+            best[day] = (start, own)
+    want = [(date(1970, 1, 1) + timedelta(days=day), start, own,
+             len({j for r in used if r[7] and r[1] < start + length and r[2] > start for j in tokens(r[6])}))
+            for day, (start, own) in best.items()]
+    assert len(want) == (2 if length < 2000 else 0)
+    assert_same_rows(load.maintenance_windows(spark.createDataFrame(rows, PHASES), length / 3_600_000, 64).collect(), want)
+
+
 def test_no_phases(spark):
     none = spark.createDataFrame([], PHASES)
-    for job in (comparisons.slow_phases, comparisons.job_slowdown, whole_system.file_system_phases):
+    for job in (comparisons.slow_phases, comparisons.job_slowdown, whole_system.file_system_phases, load.maintenance_windows):
         assert job(none).collect() == []
