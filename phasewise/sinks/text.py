@@ -108,8 +108,16 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def write_lines_by_key(lines: DataFrame, key: str, path: str) -> None:
     """Write ``(key, line_no, text)`` as one text report per key (folder
     ``key=<value>``) in a single parallel job, overwriting earlier reports."""
-    lines.repartition(key).sortWithinPartitions(key, "line_no").select(key, "text") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(key).text(path)
+    writer = lines.repartition(key).sortWithinPartitions(key, "line_no").select(key, "text") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(key)
+    # Planning a profile that was not saved first would take many minutes with them.
+    conf, constraints = lines.sparkSession.conf, "spark.sql.constraintPropagation.enabled"
+    before = conf.get(constraints, "true")
+    conf.set(constraints, "false")
+    try:
+        writer.text(path)
+    finally:
+        conf.set(constraints, before)
 
 
 def write_time_ranges(ranges: DataFrame, path: str) -> None:
