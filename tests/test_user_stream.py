@@ -26,3 +26,12 @@ def test_later_records_move_time(spark, scratch_dir):
     assert_same_rows(arrive(records=[(1, " Ann", 5), (9, "eve", 1)]), [(None, 1, 5.0), ("ann", 1, 19.0)])
     assert_same_rows(arrive([(1.0, ["1"])], [(1, "bob", 4), (2, "bob", 4)]), [("ann", 1, 20.0), ("bob", 1, 5.0)])
     assert_same_rows(arrive(records=[(1, "BOB", 6)]), [("bob", 2, 25.0)])
+
+
+def test_small_files_share_a_micro_batch(spark, scratch_dir):
+    at, landing = datetime(2026, 3, 2), f"{scratch_dir}/phases"
+    rows = [("t", 0, 1, float(i), ["1"], 1, ["7"], 1, [], 0, at) for i in range(6)]
+    spark.createDataFrame(rows, PHASES).repartition(6).write.option("maxRecordsPerFile", 1).parquet(landing)
+    jobs.start_job_time_totals(sources.phase_stream(spark, landing), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    updates = spark.read.parquet(f"{scratch_dir}/out")
+    assert_same_rows(updates.select("batch_id", "job", "total", "phases").collect(), [(0, "7", 15.0, 6)])
