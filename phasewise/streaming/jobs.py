@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -130,71 +130,37 @@ def start_hourly_pattern_time(phases: DataFrame, out: str, checkpoint: str,
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
-USER_STATE = "total double, phases long, place string, user_name string"
-USER_CHANGES = "user_name string, jobs long, total double"
-
-
-def _sum_by_job(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per job and read batch, so that a busy job sends few to its state."""
-    for rows in batches:
-        yield rows.groupby("job", dropna=False, as_index=False).agg({"total": "sum", "phases": "sum", "place": "first", "user_name": "first"})
-
-
-def _user_state(key: tuple, pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add up one job's time and keep its current record; emit what that changes
-    for the user it counted for and the one it counts for now."""
-    before = state.get if state.exists else (0.0, 0, "", None)
-    total, phases, place, user = before
-    for rows in pieces:
-        total += float(rows["total"].sum())
-        phases += int(rows["phases"].sum())
-        for own_place, own_user in zip(rows["place"], rows["user_name"]):
-            if isinstance(own_place, str) and own_place > place:
-                place, user = own_place, own_user
-    state.update((total, phases, place, user))
-    changes = [(before[3], -1, -before[0])] if before[1] else []
-    changes += [(user, 1, total)] if phases else []
-    if changes:
-        yield pd.DataFrame(changes, columns=["user_name", "jobs", "total"])
-
-
 def start_user_io_time(phases: DataFrame, records: DataFrame, out: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Phase time per submitting user, from a stream of phases and one of
     scheduler records; read it with :func:`read_user_io_time`.
 
-    Each job's time and current record are kept as state. Whatever order the
-    rows arrive in, the last record names the user of all of the job's time.
-    After each micro-batch the changes of the users concerned are written to a
-    folder of that batch, which a replayed batch overwrites.
+    Each job's time and current record are kept in Spark's state store. Whatever
+    order the rows arrive in, the last record names the user of all of the job's
+    time. After each micro-batch the users' times are written to a folder of
+    that batch, which a replayed batch overwrites.
     """
-    nothing = {"total": F.lit(0.0), "phases": F.lit(0).cast("long"), "place": F.lit(None).cast("string"), "user_name": F.lit(None).cast("string")}
     tokens = phases.where((F.col("njobs") != 0) & F.col("duration").isNotNull()) \
-        .select(F.explode("jobs").alias("job"), F.col("duration").alias("total"), F.lit(1).cast("long").alias("phases")) \
-        .withColumns({c: nothing[c] for c in ("place", "user_name")}).mapInPandas(_sum_by_job, f"job string, {USER_STATE}")
-
-    def part(value: Column) -> Column:  # nulls first, as text
-        return F.coalesce(F.concat(F.lit("1"), value), F.lit("0"))
-
-    times = [part(F.lpad(F.unix_micros(c).cast("string"), 20, "0")) for c in ("submit_time", "start_time", "end_time")]
-    place = F.concat(*times, part(F.col("state")), F.lit("\0"), part(F.col("user_name")))
-    owners = records.select(F.col("job_id").cast("string").alias("job"), nothing["total"].alias("total"), nothing["phases"].alias("phases"),
-                            place.alias("place"), F.lower(F.trim("user_name")).alias("user_name"))
-    changes = tokens.unionByName(owners).groupBy("job").applyInPandasWithState(
-        _user_state, USER_CHANGES, USER_STATE, "update", GroupStateTimeout.NoTimeout)
+        .select(F.explode("jobs").alias("job"), F.col("duration").alias("total"), F.lit(1).cast("long").alias("phases"))
+    owners = records.select(F.col("job_id").cast("string").alias("job"),
+                            F.struct("submit_time", "start_time", "end_time", "state", "user_name").alias("record"))
+    totals = tokens.unionByName(owners, allowMissingColumns=True).groupBy("job").agg(
+        F.sum("total").alias("total"), F.count("phases").alias("phases"), F.max("record").alias("record"))
+    users = totals.where("phases > 0").select(F.lower(F.trim("record.user_name")).alias("user_name"), "total")
     write = _batch_writer(out)
 
     def write_users(batch: DataFrame, batch_id: int) -> None:
-        write(batch.groupBy("user_name").agg(F.sum("jobs").alias("jobs"), F.sum("total").alias("total")), batch_id)
+        write(batch.groupBy("user_name").agg(F.count(F.lit(1)).alias("jobs"), F.sum("total").alias("total")), batch_id)
 
-    return (changes.writeStream.outputMode("update").foreachBatch(write_users)
+    return (users.writeStream.outputMode("complete").foreachBatch(write_users)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_user_io_time(spark: SparkSession, out: str) -> DataFrame:
-    """``user_name, jobs, total`` as of the last micro-batch: the sum of all changes."""
-    return spark.read.schema(USER_CHANGES).parquet(out).groupBy("user_name").agg(
-        F.sum("jobs").alias("jobs"), F.sum("total").alias("total")).where("jobs > 0")
+    """``user_name, jobs, total`` as of the last micro-batch."""
+    users = spark.read.schema("user_name string, jobs long, total double, batch_id long").parquet(out)
+    last = users.agg(F.max("batch_id").alias("batch_id"))
+    return users.join(last, "batch_id", "left_semi").select("user_name", "jobs", "total")
 
 
 def start_trace_ingest(lines: DataFrame, table: str, checkpoint: str,

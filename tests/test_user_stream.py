@@ -26,6 +26,8 @@ def test_later_records_move_time(spark, scratch_dir):
     assert_same_rows(arrive(records=[(1, " Ann", 5), (9, "eve", 1)]), [(None, 1, 5.0), ("ann", 1, 19.0)])
     assert_same_rows(arrive([(1.0, ["1"])], [(1, "bob", 4), (2, "bob", 4)]), [("ann", 1, 20.0), ("bob", 1, 5.0)])
     assert_same_rows(arrive(records=[(1, "BOB", 6)]), [("bob", 2, 25.0)])
+    # Each batch holds the users' whole time, not what it changed.
+    assert_same_rows(spark.read.parquet(f"{scratch_dir}/out/batch_id=3").select("user_name", "jobs", "total").collect(), [("bob", 2, 25.0)])
 
 
 def test_small_files_share_a_micro_batch(spark, scratch_dir):
