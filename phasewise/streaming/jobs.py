@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -88,6 +89,19 @@ def start_time_ranges_with_patterns(phases: DataFrame, out: str, checkpoint: str
 
 HOURLY_STATE = "active_ms long, close_at long"
 HOURLY_OUTPUT = "hour_ms long, pattern string, active_ms long"
+HOURLY_PIECES = "hour_ms long, pattern string, in_time boolean, overlap long, ingested long"
+
+
+def _summed_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per hour, pattern and ``in_time`` of a task: the sum of ``overlap``
+    and the latest ``ingested``."""
+    columns, total = ["hour_ms", "pattern", "in_time", "overlap", "ingested"], []
+    for batch in batches:
+        rows = pa.concat_tables([*total, pa.Table.from_arrays(batch.columns, columns)])
+        summed = rows.group_by(columns[:3]).aggregate([("overlap", "sum"), ("ingested", "max")])
+        total = [summed.select([*columns[:3], "overlap_sum", "ingested_max"]).rename_columns(columns)]
+    for table in total:
+        yield from table.combine_chunks().to_batches()
 
 
 def _hourly_state(key: tuple, pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -116,14 +130,18 @@ def start_hourly_pattern_time(phases: DataFrame, out: str, checkpoint: str,
     the hour's end plus 24 hours.  The watermark follows ``ingested_at``
     (rows arrive in ingestion order), and an hour's state times out once the
     watermark passes its close time; no qualifying row can arrive after that.
+    Each task sums its rows first, so the shuffle and the state get a row per
+    hour and pattern of a task, however many phases arrive.
     """
-    active = filters.active_phases(phases.withWatermark("ingested_at", INGEST_DELAY))
-    pieces = cut_by_hour(active, "start_time", "end_time", keep=("patterns", "ingested_at"))
-    pieces = pieces.select(
-        (F.col("period") * F.lit(MS_PER_HOUR)).alias("hour_ms"), F.explode("patterns").alias("pattern"),
-        "overlap", "ingested_at",
-    ).where(F.col("ingested_at") < F.timestamp_millis(F.col("hour_ms") + F.lit(MS_PER_HOUR + HOUR_CLOSE_DELAY_MS)))
-    closed = pieces.groupBy("hour_ms", "pattern").applyInPandasWithState(
+    pieces = cut_by_hour(filters.active_phases(phases), "start_time", "end_time", keep=("patterns", "ingested_at"))
+    in_time = F.col("ingested_at") < F.timestamp_millis(F.col("hour_ms") + F.lit(MS_PER_HOUR + HOUR_CLOSE_DELAY_MS))
+    summed = pieces.select(
+        (F.col("period") * F.lit(MS_PER_HOUR)).alias("hour_ms"), F.explode("patterns").alias("pattern"), "overlap", "ingested_at",
+    ).select("hour_ms", "pattern", in_time.alias("in_time"), "overlap", F.unix_micros("ingested_at").alias("ingested")) \
+        .mapInArrow(_summed_pieces, HOURLY_PIECES).withColumn("ingested_at", F.timestamp_micros("ingested"))
+    # Rows that came too late still move the watermark, so they are left out after it.
+    summed = summed.withWatermark("ingested_at", INGEST_DELAY).where(in_time).select("hour_ms", "pattern", "overlap", "ingested_at")
+    closed = summed.groupBy("hour_ms", "pattern").applyInPandasWithState(
         _hourly_state, HOURLY_OUTPUT, HOURLY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     closed = closed.select(F.timestamp_millis("hour_ms").alias("hour"), "pattern", "active_ms")
     return (closed.writeStream.outputMode("append").format("parquet").option("path", out)
