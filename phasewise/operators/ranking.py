@@ -5,7 +5,7 @@ The k-th smallest value of a group is found in two levels:
 1. count rows per ``(group, value)``;
 2. map each value to a *range id* that never decreases as the value grows:
    a logarithmic one, so heavy tails spread over many ranges, plus the linear
-   position in the group, so values far from zero but close together do too;
+   position in a large group, so values far from zero but close together do too;
 3. prefix-sum the small table of per-range counts inside each group;
 4. only in the ranges that hold a wanted rank, run a cumulative count over
    the distinct values, partitioned by ``(group, range)``.
@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 RANGE_RESOLUTION = 64
 # Linear positions between a group's smallest and largest value.
 LINEAR_RANGES = 4096
+# Groups with as many rows get linear ranges too.
+LARGE_GROUP = 1 << 20
 # Ranks produced per task-sized slice when numbering a very common value.
 RANK_SLICE = 1 << 20
 _ALL = "__all"
@@ -42,10 +44,11 @@ def range_id(v: Column, lo: Column, hi: Column) -> Column:
 
 def _with_ranges(vc: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``vc`` with the range id of each value in its group."""
-    # The count is read too, so that the counted values are shuffled once for both sides.
+    # Smaller groups do with the logarithmic ranges. So values need not be gathered by
+    # group to learn its bounds, and the table of bounds is small enough to broadcast.
     bounds = vc.groupBy(*by).agg(F.min("v").alias("__lo"), F.max("v").alias("__hi"), F.sum("c").alias("__rows")) \
-        .where("__rows > 0").drop("__rows")
-    bounded = vc.join(bounds, on=list(by)) if by else vc.crossJoin(F.broadcast(bounds))
+        .where(F.col("__rows") >= (LARGE_GROUP if by else 1)).drop("__rows")
+    bounded = vc.join(F.broadcast(bounds), on=list(by), how="left") if by else vc.crossJoin(F.broadcast(bounds))
     return bounded.withColumn("__rid", range_id(F.col("v"), F.col("__lo"), F.col("__hi"))).drop("__lo", "__hi")
 
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 
+from phasewise.operators import ranking
 from phasewise.operators.distribution import distribution, histogram
 from phasewise.operators.ranking import _with_ranges, exact_quantiles, ordinal_rank, value_at_rank, value_counts
+from tests.conftest import assert_same_rows
 
 
 def _values(seed, n, keys=3):
@@ -145,3 +148,13 @@ def test_quantiles_of_extreme_doubles(spark):
     values = [-1.7e308, -5e-324, 0.0, 5e-324, 1.0, 1.7e308]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     assert [r.value for r in value_at_rank(df, "v", range(6)).orderBy("rank").collect()] == values
+
+
+def test_values_are_not_gathered_by_group(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "LARGE_GROUP", 50)
+    rows = [("large", 1e12 + i) for i in range(100)] + [("small", float(i)) for i in range(9)]
+    found = ranking.exact_quantiles(spark.createDataFrame(rows, "k string, v double"), "v", [0.25, 0.5], by="k")
+    assert_same_rows(found.collect(), [("large", 0.25, 1e12 + 25), ("large", 0.5, 1e12 + 50), ("small", 0.25, 2.0), ("small", 0.5, 4.0)])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joins = re.findall(r"Join \w+, \((k#\d+ = k#\d+)\)(.*)", plan)
+    assert joins and all("rightHint=(strategy=broadcast)" in hint for _, hint in joins)
