@@ -32,17 +32,20 @@ def pattern_association_rules(phases: DataFrame, min_support: float = 0.01, min_
     """
     support, confidence = Fraction(str(min_support)), Fraction(str(min_confidence))
     tokens = F.array_distinct(F.filter(F.coalesce("patterns", F.array().cast("array<string>")), lambda p: p.isNotNull()))
-    rows = filters.active_phases(phases).select(tokens.alias("items"))
+    # Kept by Spark SQL, whose rows are far smaller than the objects FP-growth would keep.
+    rows = filters.active_phases(phases).select(tokens.alias("items")).persist()
     total, held = rows.agg(F.count(F.lit(1)), F.count(F.when(F.size("items") > 0, 1))).first()
     least = max(1, -(-support.numerator * total // support.denominator))
     if held < least:
+        rows.unpersist()
         return phases.sparkSession.createDataFrame(
             [], "if_patterns string, then_pattern string, phases long, confidence double, lift double")
 
     checkpoint_dir(phases.sparkSession)
     # Half a phase below the least count, so that no rounding can exclude it.
-    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / held).fit(rows.where(F.size("items") > 0))
+    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(rows)
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), "freq").checkpoint()
+    rows.unpersist()
     rules = sets.where(F.size("items") > 1).select("items", F.col("freq").alias("phases"), F.explode("items").alias("then_pattern")) \
         .select(F.array_remove("items", F.col("then_pattern")).alias("items"), "then_pattern", "phases")
     single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("then_pattern"), F.col("freq").alias("then_phases"))

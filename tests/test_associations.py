@@ -53,3 +53,17 @@ def test_equality_counts(spark):
 def test_no_patterns(spark):
     assert pattern_association_rules(spark.createDataFrame([(None, 1), ([], 1)], SCHEMA)).collect() == []
     assert pattern_association_rules(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_phases_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(["1", "2"], 2)] * 70 + [(["1"], 1)] * 20 + [(None, 1)] * 10
+    got = pattern_association_rules(spark.createDataFrame(rows, SCHEMA).mapInArrow(counted, SCHEMA)).collect()
+    assert {(r.if_patterns, r.then_pattern, r.phases) for r in got} == {("1", "2", 70), ("2", "1", 70)}
+    assert read.value == len(rows)
