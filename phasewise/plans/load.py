@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from phasewise.functions.timecut import MS_PER_DAY, MS_PER_HOUR
 from phasewise.functions.tokens import token_set
 from phasewise.operators import filters
-from phasewise.operators.sweep import covered_before, new_parts, period_of
+from phasewise.operators.sweep import covered_before, cut_ranges, new_parts, period_of
 
 #: A time after all others, in microseconds: where a run without end ends.
 _NEVER = 1 << 60
@@ -76,50 +76,52 @@ def maintenance_windows(phases: DataFrame, hours: float = 4, chunk_ms: int = MS_
     taken. Windows lie between the first start and the last end of an active
     phase; if none fits there, there are no rows.
 
-    How busy a window is changes evenly until one of its bounds meets the start
-    or end of a phase, so only windows there and at the bounds of days are
-    measured: each as the difference of the busy time before its two bounds.
+    A window that starts later gains the busy time that comes in at its end and
+    loses what it leaves behind. So how busy it is changes evenly until one of its
+    bounds meets the start or end of busy time, and only windows there and at the
+    bounds of days are looked at. Chunks of ``chunk_ms`` are swept by themselves
+    and joined through a table with a row for each.
     """
     length = round(hours * MS_PER_HOUR)
     active = filters.active_phases(phases).where("end_time > start_time")
     ranges = active.select("trace_id", F.col("start_time").alias("start"), F.col("end_time").alias("end"))
-    bounds = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
-                     F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))
-    changes = new_parts(ranges, ["trace_id"], chunk_ms).select("period", F.explode(bounds).alias("b")) \
-        .groupBy("period", F.col("b.at").alias("at")).agg(F.sum("b.change").alias("change"))
+    moved = F.array(F.struct((F.col("start") - length).alias("start"), (F.col("end") - length).alias("end"), F.lit(1).alias("gain")),
+                    F.struct("start", "end", F.lit(-1).alias("gain")))
+    gains = cut_ranges(new_parts(ranges, ["trace_id"], chunk_ms).select(F.explode(moved).alias("m")).select("m.*"), ["gain"], chunk_ms)
+    turns = gains.select("period", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.col("gain").alias("change")),
+        F.struct(F.col("end").alias("at"), (-F.col("gain")).alias("change")))).alias("t")).select("period", "t.*")
 
     # One row: the first and last moment at which a window can start.
     span = ranges.agg(F.min("start").alias("first"), (F.max("end") - length).alias("last")).where("first <= last")
     days = F.sequence(period_of(F.col("first"), MS_PER_DAY), period_of(F.col("last"), MS_PER_DAY))
     day_start = F.col("day") * F.lit(MS_PER_DAY)
     edges = span.select("first", "last", F.explode(days).alias("day")).select(F.explode(F.array(
-        F.greatest("first", day_start), F.least("last", day_start + F.lit(MS_PER_DAY - 1)))).alias("window_start"))
-    turns = changes.select(F.explode(F.array(F.col("at"), F.col("at") - length)).alias("window_start")) \
-        .crossJoin(F.broadcast(span)).where("window_start BETWEEN first AND last").select("window_start")
-    ends = F.array(F.struct(F.col("window_start").alias("at"), F.lit(-1).alias("sign")),
-                   F.struct((F.col("window_start") + length).alias("at"), F.lit(1).alias("sign")))
-    points = turns.unionByName(edges).distinct().select("window_start", F.explode(ends).alias("e")).select(
-        period_of(F.col("e.at"), chunk_ms).alias("period"), "window_start", "e.at", "e.sign")
-
-    # Busy time before a moment: of whole chunks before, and of the changes before it in its own.
-    into = F.col("at") - F.col("period") * F.lit(chunk_ms)
-    rows = changes.unionByName(points, allowMissingColumns=True).withColumn("into", into)
-    upto = Window.partitionBy("period").orderBy("into").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = rows.withColumn("busy", F.coalesce(F.col("into") * F.sum("change").over(upto) - F.sum(F.col("change") * F.col("into")).over(upto),
-                                               F.lit(0))).where("sign IS NOT NULL")
-    earlier = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)  # a row per chunk
-    whole = rows.groupBy("period").agg(F.sum(-F.col("change") * F.col("into")).alias("busy")).select(
-        "period", F.coalesce(F.sum("busy").over(earlier), F.lit(0)).alias("earlier"))
-    windows = swept.join(whole, "period").groupBy("window_start").agg(
-        F.sum(F.col("sign") * (F.col("earlier") + F.col("busy"))).alias("busy_ms"))
-    best = windows.groupBy(period_of(F.col("window_start"), MS_PER_DAY).alias("day")).agg(
-        F.min(F.struct("busy_ms", "window_start")).alias("best")).select("day", "best.*")
-
+        F.greatest("first", day_start), F.least("last", day_start + F.lit(MS_PER_DAY - 1)))).alias("at"))
+    edges = edges.select(period_of(F.col("at"), chunk_ms).alias("period"), "at", F.lit(0).alias("change"))
+
+    # Within a chunk, busy time counts from that of a window at its start. Days come first in
+    # the order, though times imply it, so that the quietest of each is found without sorting again.
+    chunk_start = F.col("period") * F.lit(chunk_ms)
+    rows = turns.unionByName(edges).select("period", period_of(F.col("at"), MS_PER_DAY).alias("day"),
+                                           (F.col("at") - chunk_start).alias("into"), "change")
+    upto = Window.partitionBy("period").orderBy("day", "into").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    busy = F.col("into") * F.sum("change").over(upto) - F.sum(F.col("change") * F.col("into")).over(upto)
+    quietest = F.min(F.when(F.col("window_start").between(F.col("first"), F.col("last")), F.struct("busy", "window_start")))
+    chunks = rows.select("period", "day", (F.col("into") + chunk_start).alias("window_start"), busy.alias("busy"),
+                         (-F.col("change") * F.col("into")).alias("gained")) \
+        .crossJoin(F.broadcast(span)).groupBy("period", "day").agg(F.sum("gained").alias("gained"), quietest.alias("quietest"))
+    earlier = Window.orderBy("period").rangeBetween(Window.unboundedPreceding, -1)
+    best = chunks.withColumn("earlier", F.coalesce(F.sum("gained").over(earlier), F.lit(0))).where("quietest IS NOT NULL") \
+        .groupBy("day").agg(F.min(F.struct((F.col("earlier") + F.col("quietest.busy")).alias("busy_ms"), "quietest.window_start")).alias("best")) \
+        .select("day", "best.*")
+
+    # A row per day and window, so few that phases need not be moved to find those in a window.
     stop = F.col("window_start") + length
-    touched = best.withColumn("on", F.explode(F.sequence("day", period_of(stop - 1, MS_PER_DAY))))
-    jobs = filters.phases_with_jobs(active).select("start_time", "end_time", token_set("jobs").alias("jobs"), F.explode(F.sequence(
-        period_of(F.col("start_time"), MS_PER_DAY), period_of(F.col("end_time") - 1, MS_PER_DAY))).alias("d"))
-    disturbed = touched.join(jobs, (F.col("on") == F.col("d")) & (F.col("start_time") < stop) & (F.col("end_time") > F.col("window_start")), "left")
-    return disturbed.select("day", "window_start", "busy_ms", F.explode_outer("jobs").alias("job")) \
-        .groupBy("day", "window_start", "busy_ms").agg(F.count_distinct("job").alias("jobs")) \
-        .select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "window_start", "busy_ms", "jobs")
+    touched = best.select("day", "window_start", F.explode(F.sequence("day", period_of(stop - 1, MS_PER_DAY))).alias("on"))
+    with_jobs = filters.phases_with_jobs(active).select("start_time", "end_time", "jobs", F.explode(F.sequence(
+        period_of(F.col("start_time"), MS_PER_DAY), period_of(F.col("end_time") - 1, MS_PER_DAY))).alias("on"))
+    disturbed = with_jobs.join(F.broadcast(touched), "on").where((F.col("start_time") < stop) & (F.col("end_time") > F.col("window_start"))) \
+        .select("day", F.explode(token_set("jobs")).alias("job")).groupBy("day").agg(F.count_distinct("job").alias("jobs"))
+    return best.join(disturbed, "day", "left").select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "window_start", "busy_ms", F.coalesce("jobs", F.lit(0)).alias("jobs"))

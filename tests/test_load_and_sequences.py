@@ -39,6 +39,15 @@ def test_covered_time(spark, length):
     assert_same_rows(got, [(k, t, n, sum(x < t for x in covered.get(k, ()))) for k, t, n in points])
 
 
+def test_touching_ranges_make_one_part(spark):
+    ranges = [("a", 0, 3), ("a", 3, 5), ("a", 5, 12), ("a", 4, 5), ("a", 14, 15), ("a", 14, 15), ("a", 16, 16),
+              (None, 1, 2), (None, 2, 4), (None, None, 4), (None, 8, 7)]
+    df = spark.createDataFrame(ranges, "key string, start long, end long")
+    want = [("a", 0, 0, 10), ("a", 1, 10, 12), ("a", 1, 14, 15), (None, 0, 1, 4)]
+    assert_same_rows(sweep.new_parts(df, ["key"], 10).collect(), want)
+    assert sweep.new_parts(df.limit(0), ["key"], 10).collect() == []
+
+
 def test_hourly_load_counts_every_millisecond(spark, monkeypatch):
     rnd = random.Random(2)
     first = 400_000 * HOUR

@@ -30,3 +30,15 @@ def test_top_jobs_prunes_columns_and_aggregates_partially(spark):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<duration:double,jobs:array<string>,njobs:int>" in scan
     assert "PushedFilters" in scan and "njobs" in scan.split("PushedFilters")[1]
+
+
+def test_quiet_windows_come_to_the_phases(spark):
+    """Windows are few; the phases within them are found without moving job lists."""
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        plan = _plan(catalog.maintenance_windows(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    joins = [line for line in plan.splitlines() if "Join" in line and "start_time" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
