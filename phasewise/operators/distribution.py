job_phase_duration_distribution: deal counted values out once

Symptom: On 32 million phases (1 GB) the query wrote 3.9 GB of shuffle files and read 7.5 GB.
Evidence: Every group, however small, was split into value ranges, so the table of ranges was as large as the values; values were then shuffled again for ranges, quartiles and buckets.
Fix: Only groups of a million rows or more are split. Values are dealt out by group and range once, and all steps of a profile read that shuffle.
Effect: at 1 GB of input CPU 1376 -> 740 s, shuffle 4.72 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 1174 -> 951 MB; at 6 GB of input CPU 6827 -> 3486 s, shuffle 37.26 -> 15.14 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 1242 -> 973 MB; with hot keys, at 1 GB of input CPU 1363 -> 764 s, shuffle 4.72 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 1174 -> 951 MB.

@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phasewise.operators.ranking import clean_values, value_counts, values_at_probs
+from phasewise.operators.ranking import _with_ranges, clean_values, value_counts, values_at_probs
 
 QUARTILES = ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))
 
@@ -41,6 +41,14 @@ def _join_per_group(big: DataFrame, per_group: DataFrame, by: list[str], how: st
     return big.join(per_group, on=by, how=how)
 
 
+def _bounds_per_range(ranged: DataFrame, by: list[str]) -> DataFrame:
+    """Smallest and largest value of each group, on a row for each of its ranges."""
+    group = Window.partitionBy(*by)
+    sizes = ranged.groupBy(*by, "__rid").agg(F.min("v").alias("min"), F.max("v").alias("max"), F.sum("c").alias("n"))
+    return sizes.select(*by, "__rid", F.min("min").over(group).alias("min"), F.max("max").over(group).alias("max"), "n") \
+        .where(F.col("n") > 0).drop("n")
+
+
 def bucket_index(v, lo, hi, bins: int):
     """Bucket of ``v`` among ``bins`` equal-width buckets over ``[lo, hi]``."""
     return F.when(hi == lo, F.lit(0)).otherwise(
@@ -86,7 +94,8 @@ def distribution(df: DataFrame, col: str, bins: int = 5, by: Sequence[str] | str
     _check_bins(bins)
     by = _keys(by)
     vc = value_counts(clean_values(df, col, by), by)
-    stats = vc.groupBy(*by).agg(
+    ranged = _with_ranges(vc, by) if by else vc
+    stats = ranged.groupBy(*by).agg(
         F.sum("c").alias("n"), F.min("v").alias("min"), F.max("v").alias("max"),
         (F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("mean"),
     ).where(F.col("n") > 0)
@@ -94,14 +103,14 @@ def distribution(df: DataFrame, col: str, bins: int = 5, by: Sequence[str] | str
     quartiles = picked.groupBy(*by).agg(
         *[F.max(F.when(F.col("p") == F.lit(p), F.col("value"))).alias(name) for p, name in QUARTILES]
     )
-    counts = _join_per_group(vc, stats.select(*by, "min", "max"), by) \
+    # Rows dealt out by range stay where they are when they meet the bounds of their group.
+    counts = (_join_per_group(ranged, _bounds_per_range(ranged, by), [*by, "__rid"]) if by
+              else _join_per_group(vc, stats.select("min", "max"), by)) \
         .withColumn("bucket", bucket_index(F.col("v"), F.col("min"), F.col("max"), bins)) \
         .groupBy(*by, "bucket").agg(F.sum("c").alias("bucket_n"))
-    grid = bucket_grid(stats.select(*by, "min", "max"), bins, by)
-    buckets = grid.join(counts, on=[*by, "bucket"], how="left").drop("min", "max")
     profile = stats.join(quartiles, on=by, how="inner") if by else stats.crossJoin(quartiles)
-    out = profile.join(buckets, on=by, how="inner") if by else profile.crossJoin(buckets)
-    return out.select(
+    grid = bucket_grid(profile, bins, [*by, "n", "mean", *[name for _, name in QUARTILES]])
+    return grid.join(counts, on=[*by, "bucket"], how="left").select(
         *by, "n", "min", "max", "mean", "q1", "median", "q3", "bucket", "lower", "upper",
         F.coalesce(F.col("bucket_n"), F.lit(0)).cast("long").alias("bucket_n"),
     )

@@ -3,9 +3,10 @@
 The k-th smallest value of a group is found in two levels:
 
 1. count rows per ``(group, value)``;
-2. map each value to a *range id* that never decreases as the value grows:
-   a logarithmic one, so heavy tails spread over many ranges, plus the linear
-   position in a large group, so values far from zero but close together do too;
+2. map each value of a large group to a *range id* that never decreases as the
+   value grows: a logarithmic one, so heavy tails spread over many ranges, plus a
+   linear position, so values far from zero but close together do too. A smaller
+   group is one range, so it stays together;
 3. prefix-sum the small table of per-range counts inside each group;
 4. only in the ranges that hold a wanted rank, run a cumulative count over
    the distinct values, partitioned by ``(group, range)``.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 RANGE_RESOLUTION = 64
 # Linear positions between a group's smallest and largest value.
 LINEAR_RANGES = 4096
-# Groups with as many rows get linear ranges too.
+# Groups with as many rows are split into ranges.
 LARGE_GROUP = 1 << 20
 # Ranks produced per task-sized slice when numbering a very common value.
 RANK_SLICE = 1 << 20
@@ -43,13 +44,17 @@ def range_id(v: Column, lo: Column, hi: Column) -> Column:
 
 
 def _with_ranges(vc: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``vc`` with the range id of each value in its group."""
-    # Smaller groups do with the logarithmic ranges. So values need not be gathered by
-    # group to learn its bounds, and the table of bounds is small enough to broadcast.
+    """``vc`` with the range id of each value in its group as ``__rid``. Groups are
+    dealt out by range, so that all steps on a range share one shuffle."""
+    # Large groups are few, so the table of bounds is small enough to broadcast.
     bounds = vc.groupBy(*by).agg(F.min("v").alias("__lo"), F.max("v").alias("__hi"), F.sum("c").alias("__rows")) \
         .where(F.col("__rows") >= (LARGE_GROUP if by else 1)).drop("__rows")
-    bounded = vc.join(F.broadcast(bounds), on=list(by), how="left") if by else vc.crossJoin(F.broadcast(bounds))
-    return bounded.withColumn("__rid", range_id(F.col("v"), F.col("__lo"), F.col("__hi"))).drop("__lo", "__hi")
+    rid = range_id(F.col("v"), F.col("__lo"), F.col("__hi"))
+    if not by:
+        return vc.crossJoin(F.broadcast(bounds)).withColumn("__rid", rid).drop("__lo", "__hi")
+    bounded = vc.join(F.broadcast(bounds), on=list(by), how="left")
+    return bounded.withColumn("__rid", F.when(F.col("__lo").isNotNull(), rid).otherwise(F.lit(0).cast("long"))) \
+        .drop("__lo", "__hi").repartition(*by, "__rid")
 
 
 def _keys(by: Sequence[str] | str) -> list[str]:
@@ -80,12 +85,14 @@ def _with_group(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
 
 def _range_table(vc: DataFrame, g: list[str]) -> DataFrame:
     """Per ``(group, range)``: first and past-the-end ranks, and the group size."""
-    per_range = vc.groupBy(*g, "__rid").agg(F.sum("c").alias("__rc"))
-    upto = Window.partitionBy(*g).orderBy("__rid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Ranges follow one another by their smallest value, too. With it, this reads the
+    # same columns as the other steps, and Spark reuses their shuffle.
+    per_range = vc.groupBy(*g, "__rid").agg(F.sum("c").alias("__rc"), F.min("v").alias("__low"))
+    upto = Window.partitionBy(*g).orderBy("__low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*g)
     return per_range.withColumn("__end", F.sum("__rc").over(upto)) \
         .withColumn("__n", F.sum("__rc").over(whole)) \
-        .withColumn("__start", F.col("__end") - F.col("__rc")).drop("__rc")
+        .withColumn("__start", F.col("__end") - F.col("__rc")).drop("__rc", "__low")
 
 
 def _pick(vc: DataFrame, hits: DataFrame, g: list[str]) -> DataFrame:

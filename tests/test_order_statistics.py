@@ -158,3 +158,16 @@ def test_values_are_not_gathered_by_group(spark, monkeypatch):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     joins = re.findall(r"Join \w+, \((k#\d+ = k#\d+)\)(.*)", plan)
     assert joins and all("rightHint=(strategy=broadcast)" in hint for _, hint in joins)
+
+
+def test_profile_of_a_group_in_several_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "LARGE_GROUP", 50)
+    rows = [("large", float(i * i)) for i in range(100)] + [("large", 0.0)] * 20 + [("small", 1.0), ("small", 3.0), ("small", 3.0)]
+    rows += [(None, 5.0), ("large", None), ("empty", None), ("small", float("nan"))]
+    found = distribution(spark.createDataFrame(rows, "k string, v double"), "v", 2, by="k").collect()
+    mean = sum(i * i for i in range(100)) / 120
+    assert_same_rows(found, [
+        ("large", 120, 0.0, 9801.0, mean, 100.0, 1600.0, 4900.0, 0, 0.0, 4900.5, 91),
+        ("large", 120, 0.0, 9801.0, mean, 100.0, 1600.0, 4900.0, 1, 4900.5, 9801.0, 29),
+        ("small", 3, 1.0, 3.0, 7 / 3, 1.0, 3.0, 3.0, 0, 1.0, 2.0, 1),
+        ("small", 3, 1.0, 3.0, 7 / 3, 1.0, 3.0, 3.0, 1, 2.0, 3.0, 2)])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from phasewise import catalog
@@ -42,3 +44,10 @@ def test_quiet_windows_come_to_the_phases(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
     joins = [line for line in plan.splitlines() if "Join" in line and "start_time" in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_profiles_by_group_share_one_shuffle_by_range(spark):
+    df = catalog.job_phase_duration_distribution(spark, data_dir("sf0.001"))
+    df.collect()
+    plan = _plan(df).split("Initial Plan")[0]
+    assert len(re.findall(r"[+:]- Exchange hashpartitioning\(job#\d+, __rid#", plan)) == 1
