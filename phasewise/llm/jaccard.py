@@ -201,7 +201,8 @@ def join_similar(docs: DataFrame, percent: int = 80, size: int = 5, orders: int
                         .dropDuplicates(["set"]), "tokens")
     scratch.drop("left")
 
-    # Tokens by rarity; what only one set has comes first and is left out.
+    # Tokens by rarity; what only one set has comes first and is left out. It is in common
+    # with no other set either, so the rest is all that comparisons need.
     rows = sets.select("set", "n", F.explode("tokens").alias("token"))
     shared = rows.groupBy("token").agg(F.count("*").alias("found")).filter("found > 1")
     ranks = (rows.join(shared, "token").groupBy("set", "n")
@@ -213,12 +214,14 @@ def join_similar(docs: DataFrame, percent: int = 80, size: int = 5, orders: int
         return F.transform(F.slice(F.sort_array(ranked), 1, places), lambda t: t["token"]).alias(f"prefix{order}")
 
     prefixes = scratch.save(ranks.filter(places > 0).select(
-        "set", "n", (F.col("n") - F.size("t")).alias("own"), *[prefix(k) for k in range(orders)]), "prefixes")
+        "set", "n", (F.col("n") - F.size("t")).alias("own"), F.col("t.token").alias("tokens"),
+        *[prefix(k) for k in range(orders)]), "prefixes")
+    scratch.drop("tokens")
     blocks = scratch.save(prefixes.select("set", "n", "own", F.explode("prefix0").alias("token")), "blocks")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` that pass the other orders and are similar."""
-        full = sets.select("set", "tokens").join(prefixes.drop("prefix0", "own"), "set")
+        full = prefixes.drop("prefix0", "own")
         side = lambda name: full.select(*[F.col(c).alias(f"{name}_{c}") for c in full.columns])
         both = (pairs.join(side("a"), F.col("a") == F.col("a_set")).join(side("b"), F.col("b") == F.col("b_set")))
         for k in range(1, orders):
@@ -238,8 +241,7 @@ def join_similar(docs: DataFrame, percent: int = 80, size: int = 5, orders: int
     groups = connected_components(links, scratch, "groups0")
     grouped = scratch.save(blocks.join(groups, F.col("set") == F.col("node"), "left")
                            .select("token", "set", F.coalesce("component", "set").alias("group")), "grouped")
-    full = sets.select("set", "tokens").join(prefixes.drop("own"), "set")
-    links = links.unionByName(scratch.save(_remaining_links(grouped, full, scratch, percent, orders), "remaining"))
+    links = links.unionByName(scratch.save(_remaining_links(grouped, prefixes, scratch, percent, orders), "remaining"))
     groups = connected_components(links, scratch, "groups")
     named = (classes.select("set", "key").join(groups, F.col("set") == F.col("node"), "left")
              .select("set", "key", F.coalesce("component", "set").alias("group")))

@@ -103,3 +103,14 @@ def test_small_table(spark):
 def test_tiny_tables(spark, rows, expected):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(tuple, jaccard.join_similar(table).collect())) == expected
+
+
+def test_comparisons_hold_no_token_that_one_set_has_alone(spark, monkeypatch):
+    compared, links = [], jaccard._remaining_links
+    monkeypatch.setattr(jaccard, "_remaining_links", lambda grouped, sets, *rest: compared.append(sets) or links(grouped, sets, *rest))
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, text), (2, f"{text} x"), (2, f"{text} x"), (3, f"y {text}"), (4, None), (None, f"{text} z")]  # made up
+    found = jaccard.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(r.component_id for r in found) == {1: 5, 4: 1}
+    tokens = Counter(t for r in compared[0].collect() for t in r.tokens)
+    assert len(tokens) == 36 and set(tokens.values()) == {4}
